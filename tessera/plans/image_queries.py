@@ -6,9 +6,11 @@ Tables: ``images``, ``feature_maps``, ``model_weights`` and ``class_names``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import features as fo
 from tessera.operators import images as io
+from tessera.operators import inference
 from tessera.plans.corpus_queries import table_path
 from tessera.session import scratch_path
 from tessera.sources.weights import read_weights
@@ -94,3 +96,55 @@ def head_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def head_top_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = spark.read.parquet(table_path(tables_dir, "class_names"))
     return fo.top_classes(head_scores(spark, tables_dir), names, 5)
+
+
+# --- networks over pictures (weights generated from a seed) -----------------------------
+
+NETWORK_SEED = 0
+
+
+def _alexnet_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    images = _images(spark, tables_dir)
+    return io.channels_last(images.where(F.col("tensor.channels") == 3)).select("image_id", "tensor")
+
+
+def vgg16_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept, _ = io.prepare(_images(spark, tables_dir), "vgg16", include_top=False)
+    return inference.run_network(kept, "vgg16", include_top=False, seed=NETWORK_SEED)
+
+
+def inception_v3_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept, _ = io.prepare(_images(spark, tables_dir), "inception_v3", include_top=False)
+    return inference.run_network(kept, "inception_v3", include_top=False, seed=NETWORK_SEED)
+
+
+def alexnet_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inference.run_network(_alexnet_input(spark, tables_dir), "alexnet", include_top=False,
+                                 seed=NETWORK_SEED)
+
+
+def vgg16_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept, _ = io.prepare(_images(spark, tables_dir), "vgg16", include_top=True)
+    return inference.run_network(kept, "vgg16", include_top=True, classes=1000, seed=NETWORK_SEED)
+
+
+def inception_v3_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept, _ = io.prepare(_images(spark, tables_dir), "inception_v3", include_top=True)
+    return inference.run_network(kept, "inception_v3", include_top=True, classes=1000,
+                                 seed=NETWORK_SEED)
+
+
+def alexnet_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inference.run_network(_alexnet_input(spark, tables_dir), "alexnet", include_top=True,
+                                 classes=1000, seed=NETWORK_SEED)
+
+
+def vgg16_top5(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most probable named classes per 224-pixel picture, by a VGG16 classifier
+    with one output per stored class name."""
+    names = spark.read.parquet(table_path(tables_dir, "class_names"))
+    classes = names.agg(F.max("class_id")).first()[0] + 1
+    kept, _ = io.prepare(_images(spark, tables_dir), "vgg16", include_top=True)
+    scored = inference.run_network(kept, "vgg16", include_top=True, classes=classes,
+                                   seed=NETWORK_SEED)
+    return fo.top_classes(scored, names, 5, key="image_id")

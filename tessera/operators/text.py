@@ -28,8 +28,14 @@ def tokens(corpus: DataFrame) -> DataFrame:
 
 
 def term_counts(corpus: DataFrame) -> DataFrame:
-    """(doc_id, term, n): occurrences of each term in each document."""
-    return tokens(corpus).groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n"))
+    """(doc_id, term, n): occurrences of each term in each document.
+
+    The explicit null filters (tokens and document ids are never null) make
+    every later use of the counts carry the same constraints, so Spark can
+    reuse one shuffle of the counts across branches of a plan.
+    """
+    toks = tokens(corpus).where(F.col("doc_id").isNotNull() & F.col("term").isNotNull())
+    return toks.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
 def document_count(corpus: DataFrame) -> Column:
@@ -37,10 +43,20 @@ def document_count(corpus: DataFrame) -> Column:
     return corpus.select(F.count_distinct("doc_id")).scalar()
 
 
+def rows_of(n: Column) -> Column:
+    """Number of count rows (every count is at least 1).
+
+    Written over ``n`` rather than as count(*) so that every aggregate over
+    the counts reads the same columns: Spark then computes the counts once
+    and reuses that shuffle for the per-document and per-term branches.
+    """
+    return F.count_if(n >= 1)
+
+
 def document_sizes(counts: DataFrame, denominator: str = "distinct") -> DataFrame:
     """(doc_id, doc_size): distinct terms ("distinct") or tokens ("tokens") per document."""
     if denominator == "distinct":
-        size = F.count(F.lit(1))
+        size = rows_of(F.col("n"))
     elif denominator == "tokens":
         size = F.sum("n")
     else:
@@ -61,13 +77,20 @@ def document_frequencies(counts: DataFrame, n_docs: Column | int) -> DataFrame:
     documents without a DISTINCT.
     """
     n_docs = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
-    df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    df = counts.groupBy("term").agg(rows_of(F.col("n")).alias("df"))
     return df.select("term", "df", F.log10(n_docs.cast("double") / F.col("df")).alias("idf"))
 
 
-def tfidf_weights(freqs: DataFrame, n_docs: Column | int) -> DataFrame:
-    """(doc_id, term, tfidf) in double from (doc_id, term, n, doc_size) rows."""
-    dfs = document_frequencies(freqs.select("doc_id", "term"), n_docs)
+def tfidf_weights(counts: DataFrame, n_docs: Column | int,
+                  denominator: str = "distinct") -> DataFrame:
+    """(doc_id, term, tfidf) in double from (doc_id, term, n) counts.
+
+    Document sizes and document frequencies are both aggregates of the same
+    counts and keep ``n`` in their inputs, so the three branches share one
+    computation of the counts (Spark reuses its shuffle output).
+    """
+    freqs = term_frequencies(counts, denominator)
+    dfs = document_frequencies(counts, n_docs)
     return freqs.join(dfs, "term").select(
         "doc_id", "term",
         (F.col("n") / F.col("doc_size") * F.col("idf")).alias("tfidf"))
@@ -81,7 +104,7 @@ def tfidf(corpus: DataFrame, denominator: str = "distinct", n_docs: int | None =
     """
     counts = term_counts(corpus)
     total = document_count(corpus) if n_docs is None else n_docs
-    return tfidf_weights(term_frequencies(counts, denominator), total)
+    return tfidf_weights(counts, total, denominator)
 
 
 def tfidf_float32(freqs: DataFrame, n_docs: int = 4) -> DataFrame:
@@ -92,7 +115,7 @@ def tfidf_float32(freqs: DataFrame, n_docs: int = 4) -> DataFrame:
     fixed constant of the original three-job chain; terms in more than
     ``n_docs`` documents score below zero and are kept.
     """
-    dfs = freqs.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    dfs = freqs.groupBy("term").agg(rows_of(F.col("n")).alias("df"))
     tf = float32(F.col("n") / F.col("doc_size")).cast("double")
     idf = F.log10(float32(F.lit(float(n_docs)) / F.col("df")).cast("double"))
     return freqs.join(dfs, "term").select("doc_id", "term", float32(tf * idf).alias("tfidf"))
@@ -120,7 +143,7 @@ def top_terms(weights: DataFrame, k: int = 5) -> DataFrame:
 def term_totals(counts: DataFrame) -> DataFrame:
     """(term, total, df): corpus-wide occurrences and documents per term."""
     return counts.groupBy("term").agg(F.sum("n").cast("long").alias("total"),
-                                      F.count(F.lit(1)).alias("df"))
+                                      rows_of(F.col("n")).alias("df"))
 
 
 def document_profile(lines: DataFrame) -> DataFrame:

@@ -27,14 +27,16 @@ def read_corpus_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def readable_lines(lines: DataFrame) -> DataFrame:
-    """Lines of readable files, each (file_path, line_no) once.
+    """Lines ``(file_path, line_no, text)`` of readable files, each line once.
 
-    Adds ``file_name`` and ``doc_id``.  The de-duplication shuffles on
-    (file_path, line_no), which spreads even a very large file over all tasks.
+    Adds ``file_name`` and ``doc_id``.  A line listed twice is an exact copy,
+    so whole rows are de-duplicated with a hash aggregate (partial on the map
+    side); the shuffle is on the line itself, which spreads even a very large
+    file over all tasks.
     """
     name = file_name(F.col("file_path"))
     return (lines.where(~is_hidden(name))
-            .dropDuplicates(["file_path", "line_no"])
+            .select("file_path", "line_no", "text").distinct()
             .withColumn("file_name", file_name(F.col("file_path")))
             .withColumn("doc_id", document_id(F.col("file_name"))))
 

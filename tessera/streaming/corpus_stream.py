@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import document_id, file_name, is_hidden, tokenize
-from tessera.operators.text import term_frequencies, tfidf_weights
+from tessera.operators.text import tfidf_weights
 from tessera.sources.corpus import CORPUS_LINES_SCHEMA
 
 
@@ -79,7 +79,7 @@ def current_tfidf(spark: SparkSession, sink: str) -> DataFrame:
     counts = current_counts(spark, sink)
     n_docs = counts.select(F.count_distinct("doc_id")).scalar()
     terms = counts.where(F.col("term").isNotNull())
-    return tfidf_weights(term_frequencies(terms, "distinct"), n_docs)
+    return tfidf_weights(terms, n_docs, "distinct")
 
 
 def run_term_counts(spark: SparkSession, source: str, checkpoint: str, sink: str,

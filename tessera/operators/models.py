@@ -65,74 +65,96 @@ def usable(df: DataFrame, label: str | None = None, kind: str = "target") -> Dat
     return df.where(reason.isNull())
 
 
-def ordered_cutoffs(spark: SparkSession, df: DataFrame, group: str, order: str,
-                    fraction: float = 0.5, buckets: int = 128) -> DataFrame:
-    """Per group, the order value of the last training row: (group, n, cutoff).
-
-    With n rows in a group, the first floor(n * (1 - fraction)) in ``order``
-    train.  The k-th smallest value is found exactly without ranking the
-    whole group in one task: approximate quantiles give candidate bounds,
-    one aggregation counts the rows at or below each bound exactly, and only
-    the rows between the two bounds around rank k are ranked.  Every pass
-    reads two columns; what reaches the driver is a few numbers per group.
+def ordered_cutoffs(df: DataFrame, group: str, order: str, fraction: float = 0.5,
+                    max_rank_rows: int = 2_000_000, pivots: int = 32) -> dict:
+    """Per group, the ``order`` value of the last training row, or None when none trains.
+
+    With n rows in a group, the first floor(n * (1 - fraction)) by ``order``
+    (unique within a group) train.  The k-th smallest value is found exactly
+    without ranking a large group in one task: while a group's candidate range
+    holds more than ``max_rank_rows`` rows, approximate quantiles propose
+    ``pivots`` values inside it and one aggregation counts the rows at or
+    below each pivot exactly, narrowing the range to the two pivots around
+    rank k.  Only the final small ranges are ranked with a window.  Every
+    pass reads two columns; a few numbers per group reach the driver.
     """
-    stats = df.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(order, [i / buckets for i in range(1, buckets)], 10 * buckets)
-        .alias("bounds")).collect()
-    if not stats:
-        return spark.createDataFrame([], f"{group} string, n long, cutoff long")
-    info = {}
-    for r in stats:
+    g, o = F.col(group), F.col(order)
+    state = {}
+    for r in df.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect():
         n = r["n"]
-        k = int(n * (1 - fraction) + 1e-9)
-        info[r[group]] = (n, k, sorted(set(r["bounds"] or [])))
-    # Exact rank of every candidate bound, for all groups in one pass.
-    aggs = []
-    for gi, (g, (_, k, bounds)) in enumerate(info.items()):
-        for bi, b in enumerate(bounds):
-            aggs.append(F.sum(F.when((F.col(group) == g) & (F.col(order) <= b), 1).otherwise(0))
-                        .alias(f"r_{gi}_{bi}"))
-    ranks = df.agg(*aggs).first() if aggs else None
-    windows = []
-    for gi, (g, (n, k, bounds)) in enumerate(info.items()):
-        lo, lo_rank, hi = None, 0, None
-        for bi, b in enumerate(bounds):
-            rk = ranks[f"r_{gi}_{bi}"]
-            if rk < k:
-                lo, lo_rank = b, rk
-            else:
-                hi = b
-                break
-        windows.append((g, n, k, lo, lo_rank, hi))
-    parts = []
-    for g, n, k, lo, lo_rank, hi in windows:
-        cond = F.col(group) == g
-        if lo is not None:
-            cond = cond & (F.col(order) > lo)
-        if hi is not None:
-            cond = cond & (F.col(order) <= hi)
-        parts.append(df.where(cond).select(
-            F.lit(g).alias(group), F.col(order).alias("v"),
-            F.lit(n).cast("long").alias("n"), F.lit(k - lo_rank).alias("want")))
-    from functools import reduce
+        state[r[group]] = {"k": int(n * (1 - fraction) + 1e-9), "lo": None, "hi": None,
+                           "base": 0, "rows": n}
+
+    def in_range(key, st):
+        cond = g == F.lit(key)
+        if st["lo"] is not None:
+            cond = cond & (o > F.lit(st["lo"]))
+        if st["hi"] is not None:
+            cond = cond & (o <= F.lit(st["hi"]))
+        return cond
+
+    while True:
+        wide = {key: st for key, st in state.items() if st["k"] > 0 and st["rows"] > max_rank_rows}
+        if not wide:
+            break
+        fractions = [i / pivots for i in range(1, pivots)]
+        cond = None
+        for key, st in wide.items():
+            c = in_range(key, st)
+            cond = c if cond is None else cond | c
+        quantiles = {r[group]: sorted(set(r["q"])) for r in df.where(cond).groupBy(group).agg(
+            F.percentile_approx(order, fractions, 20 * pivots).alias("q")).collect()}
+        aggs = []
+        for gi, (key, st) in enumerate(wide.items()):
+            for pi, p in enumerate(quantiles[key]):
+                aggs.append(F.count_if(in_range(key, st) & (o <= F.lit(p))).alias(f"c{gi}_{pi}"))
+        counts = df.agg(*aggs).first()
+        for gi, (key, st) in enumerate(wide.items()):
+            below = st["base"]
+            lo, hi, top = st["lo"], st["hi"], st["base"] + st["rows"]
+            for pi, p in enumerate(quantiles[key]):
+                c = st["base"] + counts[f"c{gi}_{pi}"]
+                if c < st["k"]:
+                    lo, below = p, c
+                else:
+                    hi, top = p, c
+                    break
+            st.update(lo=lo, hi=hi, base=below, rows=top - below)
+
     from pyspark.sql.window import Window
-    cand = reduce(DataFrame.unionByName, parts)
-    w = Window.partitionBy(group).orderBy("v")
-    picked = (cand.withColumn("rk", F.row_number().over(w)).where(F.col("rk") == F.col("want"))
-              .select(group, F.col("v").alias("cutoff")))
-    counts = spark.createDataFrame([(g, n) for g, n, *_ in windows], f"{group} string, n long")
-    return counts.join(picked, group, "left").select(group, "n", "cutoff")
+    live = {key: st for key, st in state.items() if st["k"] > 0}
+    result = {key: None for key in state}
+    if live:
+        cond = None
+        for key, st in live.items():
+            c = in_range(key, st)
+            cond = c if cond is None else cond | c
+        want = F.create_map(*[x for key, st in live.items()
+                              for x in (F.lit(key), F.lit(st["k"] - st["base"]))])
+        w = Window.partitionBy(group).orderBy(order)
+        picked = (df.where(cond).select(group, order)
+                  .withColumn("rk", F.row_number().over(w))
+                  .where(F.col("rk") == F.element_at(want, g)).collect())
+        for r in picked:
+            result[r[group]] = r[order]
+    return result
 
 
 def holdout_split(spark: SparkSession, rows: DataFrame, fraction: float = 0.5) -> DataFrame:
     """Adds ``split``: per dataset the first floor(n * (1 - fraction)) rows by sample_id
-    are 'train', the rest 'validation'.  Not random, and independent of partitioning."""
-    cut = ordered_cutoffs(spark, rows.select("dataset", "sample_id"), "dataset", "sample_id",
-                          fraction)
-    return rows.join(F.broadcast(cut), "dataset").withColumn(
-        "split", F.when(F.col("cutoff").isNotNull() & (F.col("sample_id") <= F.col("cutoff")),
-                        F.lit("train")).otherwise(F.lit("validation"))).drop("n", "cutoff")
+    are 'train', the rest 'validation'.  Not random, and independent of partitioning.
+
+    The cut-offs (one number per dataset) enter the plan as a literal map, so
+    splitting is a projection with no join or shuffle.
+    """
+    cut = ordered_cutoffs(rows.select("dataset", "sample_id"), "dataset", "sample_id", fraction)
+    known = {k: v for k, v in cut.items() if v is not None}
+    if not known:
+        return rows.withColumn("split", F.lit("validation"))
+    cutoffs = F.create_map(*[x for k, v in known.items() for x in (F.lit(k), F.lit(v))])
+    limit = F.element_at(cutoffs, F.col("dataset"))
+    train = F.coalesce(F.col("sample_id") <= limit, F.lit(False))
+    return rows.withColumn("split", F.when(train, F.lit("train")).otherwise(F.lit("validation")))
 
 
 # --- scoring ------------------------------------------------------------------------

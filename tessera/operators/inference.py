@@ -14,6 +14,8 @@ few large row groups would otherwise be scored by a few tasks.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,8 +43,8 @@ def table_parameters(weights: DataFrame, network: str, max_values: int = 40_000_
     return out
 
 
-def _params(network: str, seed: int, table_bc) -> Params:
-    key = (network, seed, None if table_bc is None else table_bc.id)
+def _params(network: str, seed: int, table_bc, table_key: str | None) -> Params:
+    key = (network, seed, table_key)
     if key not in _WORKER_PARAMS:
         _WORKER_PARAMS[key] = Params(seed=seed, table=None if table_bc is None else table_bc.value)
     return _WORKER_PARAMS[key]
@@ -73,13 +75,14 @@ def run_network(images: DataFrame, network: str, include_top: bool, classes: int
     if pooling not in (None, "avg", "max"):
         raise ValueError(f"pooling must be None, 'avg' or 'max', got {pooling!r}")
     spark = images.sparkSession
-    table_bc = None
+    table_bc, table_key = None, None
     if weights is not None:
         table_bc = spark.sparkContext.broadcast(table_parameters(weights, network))
+        table_key = uuid.uuid4().hex
     forward = NETWORKS[network]
 
     def run(batches):
-        net = Net(_params(network, seed, table_bc))
+        net = Net(_params(network, seed, table_bc, table_key))
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):

@@ -111,9 +111,10 @@ def tfidf_float32(freqs: DataFrame, n_docs: int = 4) -> DataFrame:
     """Scores with 32-bit rounding at three steps and a fixed corpus size.
 
     tfidf = f32(f32(n / doc_size) * log10(f32(n_docs / df))); the logarithm
-    and product are taken in double.  The default corpus size of four is the
-    fixed constant of the original three-job chain; terms in more than
-    ``n_docs`` documents score below zero and are kept.
+    and product are taken in double.  The corpus size is a fixed constant
+    (four by default, the compatibility setting of the stored chain) rather
+    than a count, so terms in more than ``n_docs`` documents score below zero;
+    they are kept.
     """
     dfs = freqs.groupBy("term").agg(rows_of(F.col("n")).alias("df"))
     tf = float32(F.col("n") / F.col("doc_size")).cast("double")
@@ -122,7 +123,7 @@ def tfidf_float32(freqs: DataFrame, n_docs: int = 4) -> DataFrame:
 
 
 def tfidf_compat(corpus: DataFrame, n_docs: int = 4) -> DataFrame:
-    """TF-IDF as the original chain computes it, from a corpus."""
+    """Compatibility TF-IDF from a corpus: fixed corpus size, float32 steps."""
     return tfidf_float32(term_frequencies(term_counts(corpus), "distinct"), n_docs)
 
 

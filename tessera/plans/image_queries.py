@@ -148,3 +148,16 @@ def vgg16_top5(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = inference.run_network(kept, "vgg16", include_top=True, classes=classes,
                                    seed=NETWORK_SEED)
     return fo.top_classes(scored, names, 5, key="image_id")
+
+
+def vgg16_pooled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """VGG16 convolutional features of every large-enough picture, averaged per channel."""
+    kept, _ = io.prepare(_images(spark, tables_dir), "vgg16", include_top=False)
+    return inference.run_network(kept, "vgg16", include_top=False, seed=NETWORK_SEED, pooling="avg")
+
+
+def inception_v3_pooled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inception V3 features of every large-enough picture, the maximum per channel."""
+    kept, _ = io.prepare(_images(spark, tables_dir), "inception_v3", include_top=False)
+    return inference.run_network(kept, "inception_v3", include_top=False, seed=NETWORK_SEED,
+                                 pooling="max")

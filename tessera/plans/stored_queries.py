@@ -90,4 +90,4 @@ def run_write_term_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_term_counts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.incremental_term_counts(spark, [table_path(tables_dir, "corpus_lines")],
                                         scratch_path(spark, "term_count_table"),
-                                        MERGE_CUTOFF, merges=2)
+                                        MERGE_CUTOFF, merges=1)

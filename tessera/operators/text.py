@@ -164,23 +164,26 @@ def document_profile(lines: DataFrame) -> DataFrame:
 
 
 def corpus_statistics(lines: DataFrame) -> DataFrame:
-    """One row: documents, lines, tokens, doc_term_pairs, distinct_terms, max_df, at_tokens."""
+    """One row: documents, lines, tokens, doc_term_pairs, distinct_terms, max_df, at_tokens.
+
+    Pair-level and term-level figures are each one struct-valued scalar
+    subquery over the shared counts, so the corpus is tokenized once.
+    """
     counts = term_counts(lines)
-    pair_stats = counts.agg(F.sum("n").cast("long").alias("tokens"),
-                            F.count(F.lit(1)).alias("pairs"),
-                            F.sum(F.when(F.col("term").contains("@"), F.col("n")).otherwise(0))
-                            .cast("long").alias("at_tokens"))
-    term_stats = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df")).agg(
-        F.count(F.lit(1)).alias("distinct_terms"), F.max("df").alias("max_df"))
+    pairs = counts.agg(F.struct(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("tokens"),
+        rows_of(F.col("n")).cast("long").alias("pairs"),
+        F.coalesce(F.sum(F.when(F.col("term").contains("@"), F.col("n")).otherwise(0)), F.lit(0))
+        .cast("long").alias("at_tokens"))).scalar()
+    terms = counts.groupBy("term").agg(rows_of(F.col("n")).alias("df")).agg(F.struct(
+        F.count(F.lit(1)).cast("long").alias("distinct_terms"),
+        F.coalesce(F.max("df"), F.lit(0)).cast("long").alias("max_df"))).scalar()
     base = lines.agg(F.count_distinct("doc_id").alias("documents"),
                      F.count(F.lit(1)).alias("lines"))
     return base.select(
-        "documents", "lines",
-        F.coalesce(pair_stats.select("tokens").scalar(), F.lit(0)).cast("long").alias("tokens"),
-        pair_stats.select("pairs").scalar().cast("long").alias("doc_term_pairs"),
-        term_stats.select("distinct_terms").scalar().cast("long").alias("distinct_terms"),
-        F.coalesce(term_stats.select("max_df").scalar(), F.lit(0)).cast("long").alias("max_df"),
-        F.coalesce(pair_stats.select("at_tokens").scalar(), F.lit(0)).cast("long").alias("at_tokens"))
+        "documents", "lines", pairs["tokens"].alias("tokens"),
+        pairs["pairs"].alias("doc_term_pairs"), terms["distinct_terms"].alias("distinct_terms"),
+        terms["max_df"].alias("max_df"), pairs["at_tokens"].alias("at_tokens"))
 
 
 def approx_distinct_terms(corpus: DataFrame, rsd: float = 0.01) -> DataFrame:

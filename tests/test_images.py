@@ -116,6 +116,10 @@ def test_score_heads_and_top_classes(spark):
     p /= p.sum(1, keepdims=True)
     for i in range(3):
         assert got[i] == pytest.approx(p[i].tolist(), rel=1e-9)
+    joined = fo.score_heads(maps, weights, {"ext_t": "head_t"}, broadcast_limit=10)
+    by_join = {r["map_id"]: r["probability"] for r in joined.collect()}
+    for i in range(3):
+        assert by_join[i] == pytest.approx(p[i].tolist(), rel=1e-9)
     names = spark.createDataFrame([(i, f"c{i}") for i in range(5)], "class_id int, name string")
     tied = spark.createDataFrame([(1, [0.1, 0.3, 0.3, 0.2, 0.1])], "map_id bigint, probability array<double>")
     assert rows(fo.top_classes(tied, names, 3), "rank", "class_id") == [(1, 1), (2, 2), (3, 3)]

@@ -4,7 +4,8 @@ Spark spreads the pictures over tasks; each task runs the NumPy forward pass
 of :mod:`tessera.operators.networks` on its Arrow batches (capped in bytes by
 ``spark.sql.execution.arrow.maxBytesPerBatch``).  Weights are either
 generated from a seed inside each Python worker, once, or come from a weight
-table whose declared size is checked before it is collected and broadcast.
+table: broadcast when its declared size is within a limit, otherwise written
+to shared storage by Spark and read by each worker.
 
 Scoring is compute-bound (billions of multiply-adds per picture), so the
 pictures are first spread round-robin over a fixed number of partitions;
@@ -36,18 +37,63 @@ def table_parameters(weights: DataFrame, network: str, max_values: int = 40_000_
     declared = parameter_counts(rows).agg(F.sum("parameters")).first()[0] or 0
     if declared > max_values:
         raise ValueError(f"{network}: {declared} stored parameters exceed the broadcast limit "
-                         f"of {max_values}; use seeded weights or a smaller network")
+                         f"of {max_values}")
     out = {}
     for r in assemble(rows).collect():
         out[(r["layer"], r["param"])] = np.asarray(r["values"], np.float32).reshape(tuple(r["shape"]))
     return out
 
 
-def _params(network: str, seed: int, table_bc, table_key: str | None) -> Params:
-    key = (network, seed, table_key)
-    if key not in _WORKER_PARAMS:
-        _WORKER_PARAMS[key] = Params(seed=seed, table=None if table_bc is None else table_bc.value)
-    return _WORKER_PARAMS[key]
+def read_parameters(path: str) -> dict:
+    """{(layer, param): array} read inside a task from weight rows stored at ``path``."""
+    import pyarrow.dataset as pads
+    local = path[len("file:"):] if path.startswith("file:") else path
+    table = pads.dataset(local, format="parquet").to_table(
+        columns=["layer", "param", "shape", "chunk", "data"]).to_pandas()
+    out = {}
+    for (layer, param), part in table.groupby(["layer", "param"]):
+        part = part.drop_duplicates("chunk").sort_values("chunk")
+        values = np.concatenate([np.asarray(d, np.float32) for d in part["data"]])
+        out[(layer, param)] = values.reshape(tuple(part["shape"].iloc[0]))
+    return out
+
+
+def _params(network: str, seed: int, source) -> Params:
+    """Parameters for this worker, made or loaded once and kept for later tasks."""
+    kind, value, key = source
+    cache_key = (network, seed, key)
+    if cache_key not in _WORKER_PARAMS:
+        if kind == "seed":
+            _WORKER_PARAMS[cache_key] = Params(seed=seed)
+        elif kind == "broadcast":
+            _WORKER_PARAMS[cache_key] = Params(table=value.value)
+        else:
+            _WORKER_PARAMS[cache_key] = Params(table=read_parameters(value))
+    return _WORKER_PARAMS[cache_key]
+
+
+def _weight_source(weights: DataFrame | None, network: str, broadcast_limit: int):
+    """How tasks get the weights: a seed, a broadcast, or rows on shared storage.
+
+    Weight tables up to ``broadcast_limit`` declared values are collected and
+    broadcast.  Larger ones are written by Spark under the checkpoint root and
+    each Python worker reads them from there, so they never pass through the
+    driver.
+    """
+    if weights is None:
+        return ("seed", None, None)
+    from tessera.session import scratch_path
+    from tessera.sources.weights import parameter_counts
+    spark = weights.sparkSession
+    rows = weights.where(F.col("model") == network)
+    declared = parameter_counts(rows).agg(F.sum("parameters")).first()[0] or 0
+    key = uuid.uuid4().hex
+    if declared <= broadcast_limit:
+        return ("broadcast", spark.sparkContext.broadcast(
+            table_parameters(weights, network, broadcast_limit)), key)
+    path = scratch_path(spark, f"{network}_weights")
+    rows.write.mode("overwrite").parquet(path)
+    return ("storage", path, key)
 
 
 def _spread(images: DataFrame) -> DataFrame:
@@ -63,7 +109,7 @@ def _tensor_columns(images: DataFrame) -> DataFrame:
 
 def run_network(images: DataFrame, network: str, include_top: bool, classes: int = 1000,
                 seed: int = 0, weights: DataFrame | None = None,
-                pooling: str | None = None) -> DataFrame:
+                pooling: str | None = None, broadcast_limit: int = 40_000_000) -> DataFrame:
     """Forward pass of ``network`` over prepared channels-last pictures.
 
     With ``include_top`` returns (image_id, probability); otherwise
@@ -74,15 +120,11 @@ def run_network(images: DataFrame, network: str, include_top: bool, classes: int
         raise ValueError(f"unknown network {network!r}")
     if pooling not in (None, "avg", "max"):
         raise ValueError(f"pooling must be None, 'avg' or 'max', got {pooling!r}")
-    spark = images.sparkSession
-    table_bc, table_key = None, None
-    if weights is not None:
-        table_bc = spark.sparkContext.broadcast(table_parameters(weights, network))
-        table_key = uuid.uuid4().hex
+    source = _weight_source(weights, network, broadcast_limit)
     forward = NETWORKS[network]
 
     def run(batches):
-        net = Net(_params(network, seed, table_bc, table_key))
+        net = Net(_params(network, seed, source))
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):

@@ -218,6 +218,9 @@ def test_network_weights_from_a_table(spark):
     out = inference.run_network(pics, "alexnet", include_top=True, classes=7, weights=weights).first()
     assert np.allclose(out["probability"], want, rtol=1e-5)
     assert sum(out["probability"]) == pytest.approx(1.0)
+    stored = inference.run_network(pics, "alexnet", include_top=True, classes=7, weights=weights,
+                                   broadcast_limit=1000).first()
+    assert np.allclose(stored["probability"], want, rtol=1e-5)
 
 
 def test_prepare_reports_rejects(spark):

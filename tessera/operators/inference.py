@@ -7,10 +7,11 @@ generated from a seed inside each Python worker, once, or come from a weight
 table: broadcast when its declared size is within a limit, otherwise written
 to shared storage by Spark and read by each worker.
 
-Scoring is compute-bound (billions of multiply-adds per picture), so the
-pictures are first spread round-robin over a fixed number of partitions;
-moving one picture costs far less than scoring it, and a table stored in a
-few large row groups would otherwise be scored by a few tasks.
+Scoring is compute-bound (billions of multiply-adds per picture).  A table
+stored in a few large row groups would be scored by a few tasks, so such a
+table is first spread round-robin over twice the cluster's cores; moving one
+picture costs far less than scoring it.  A large table keeps its scan
+partitions and is never shuffled.
 """
 
 from __future__ import annotations
@@ -97,8 +98,15 @@ def _weight_source(weights: DataFrame | None, network: str, broadcast_limit: int
 
 
 def _spread(images: DataFrame) -> DataFrame:
-    sc = images.sparkSession.sparkContext
-    return images.repartition(max(1, sc.defaultParallelism * 2))
+    """Enough partitions to keep every core busy.
+
+    A large table already arrives in many scan partitions and is left as it
+    is; only a table read as a few large row groups is spread round-robin.
+    """
+    target = images.sparkSession.sparkContext.defaultParallelism * 2
+    if images.rdd.getNumPartitions() >= target:
+        return images
+    return images.repartition(target)
 
 
 def _tensor_columns(images: DataFrame) -> DataFrame:

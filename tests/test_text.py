@@ -140,3 +140,30 @@ def test_text_file_reader(spark, workdir):
     deep = src.text_corpus(src.read_text_files(spark, [f"{workdir}/in"], recursive=True))
     assert rows(ops.term_counts(deep.withColumn("text", F.col("text")))) == [
         ("a", "x", 2), ("a", "y", 1), ("b", "y", 1), ("c", "z", 1)]
+
+
+def test_skewed_document_without_broadcasts(spark):
+    # A made-up corpus where one document holds a third of all lines.
+    files = {f"/c/f{i}.txt": [f"w{i} common t{i % 7}"] for i in range(60)}
+    files["/c/hot.txt"] = [f"h{j % 50} common hot" for j in range(30)]
+    c = corpus(spark, files)
+    want = rows(ops.tfidf(c))
+    saved = {k: spark.conf.get(k, None) for k in (
+        "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1")
+        spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1")
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256")
+        got = rows(ops.tfidf(c))
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == want

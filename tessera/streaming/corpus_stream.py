@@ -49,9 +49,27 @@ def _upsert(sink: str):
     return write
 
 
+def start_with_state_partitions(writer, spark: SparkSession, partitions: int | None):
+    """Start a stateful stream with a chosen number of state partitions.
+
+    The number is taken from the session's shuffle setting when the stream
+    first starts and is then fixed in its checkpoint, so it is set here to
+    match the cluster (default: its core count) rather than a session-wide
+    default sized for batch shuffles.
+    """
+    wanted = str(partitions or spark.sparkContext.defaultParallelism)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def start_term_counts(spark: SparkSession, source: str, checkpoint: str, sink: str,
                       files_per_trigger: int = 1, available_now: bool = True,
-                      processing_time: str | None = None) -> StreamingQuery:
+                      processing_time: str | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Start the counting stream from ``source`` into the count table at ``sink``."""
     writer = (streaming_counts(line_stream(spark, source, files_per_trigger)).writeStream
               .outputMode("update").option("checkpointLocation", checkpoint)
@@ -60,7 +78,7 @@ def start_term_counts(spark: SparkSession, source: str, checkpoint: str, sink: s
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state_partitions(writer, spark, state_partitions)
 
 
 def current_counts(spark: SparkSession, sink: str) -> DataFrame:

@@ -87,15 +87,15 @@ def parameter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weights_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the parameters of every loadable model and load them back, shapes checked.
 
-    Models with an incomplete parameter are reported and not saved.
+    Models with an incomplete parameter are not saved; their incomplete
+    parameters are written to a table next to the saved ones.
     """
     weights = _weights(spark, tables_dir)
     status = wt.loadable_models(weights)
-    rejected = [r["model"] for r in status.where(~F.col("loadable")).collect()]
-    if rejected:
-        print(f"models rejected as incomplete: {', '.join(sorted(rejected))}")
-    good = weights.join(status.where("loadable").select("model"), "model", "left_semi")
     target = scratch_path(spark, "weights")
+    incomplete = wt.parameter_check(weights).where(~F.col("complete"))
+    incomplete.write.mode("overwrite").parquet(f"{target}_rejected")
+    good = weights.join(status.where("loadable").select("model"), "model", "left_semi")
     wt.save_weights(good, target)
     expected = good.select(*wt.PARAM_KEY, "shape").distinct()
     return wt.load_weights(spark, target, expected).select(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.images import cell_count, readable
-from tessera.sources.weights import collect_layers
+from tessera.sources.weights import assemble, collect_layers, parameter_counts
 
 # Shapes (height, width, channels) each stored extractor produces.
 EXTRACTOR_SHAPES = {
@@ -175,7 +175,6 @@ def score_heads(maps: DataFrame, weights: DataFrame, heads: dict[str, str] = HEA
     is computed as a join of map values with kernel entries and an
     aggregation per output unit (:func:`score_heads_by_join`).
     """
-    from tessera.sources.weights import parameter_counts
     spark = maps.sparkSession
     names = sorted(set(heads.values()))
     declared = (parameter_counts(weights.where(F.col("model").isin(names)))
@@ -214,7 +213,6 @@ def score_heads_by_join(rows: DataFrame, weights: DataFrame) -> DataFrame:
     v * w per (map_id, j); the bias and activation follow.  The last layer's
     outputs are gathered per map in unit order.
     """
-    from tessera.sources.weights import assemble
     params = assemble(weights)
     layer_rows = (params.select("model", "layer_index", "activation").distinct()
                   .orderBy("model", "layer_index").collect())

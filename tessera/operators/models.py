@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.sources.weights import dense_layers
 
@@ -33,7 +34,7 @@ def feature_reason(features: Column, width: Column) -> Column:
             .when(F.exists(features, lambda x: x.isNull()), F.lit("null_element")))
 
 
-def label_reason(df: DataFrame, label: str, kind: str) -> Column:
+def label_reason(label: str, kind: str) -> Column:
     """First failing label check for kind 'target', 'binary' or 'multihot', or null."""
     c = F.col(label)
     if kind == "target":
@@ -53,7 +54,7 @@ def feature_table(df: DataFrame, label: str | None = None, kind: str = "target")
     """(sample_id, dataset, ok, reason): the first failing check per row, null when ok."""
     reason = feature_reason(F.col("features"), dataset_width(F.col("dataset")))
     if label is not None:
-        reason = F.coalesce(reason, label_reason(df, label, kind))
+        reason = F.coalesce(reason, label_reason(label, kind))
     return df.select("sample_id", "dataset", reason.isNull().alias("ok"), reason.alias("reason"))
 
 
@@ -61,7 +62,7 @@ def usable(df: DataFrame, label: str | None = None, kind: str = "target") -> Dat
     """Rows passing the feature checks (and the label checks when ``label`` is given)."""
     reason = feature_reason(F.col("features"), dataset_width(F.col("dataset")))
     if label is not None:
-        reason = F.coalesce(reason, label_reason(df, label, kind))
+        reason = F.coalesce(reason, label_reason(label, kind))
     return df.where(reason.isNull())
 
 
@@ -121,7 +122,6 @@ def ordered_cutoffs(df: DataFrame, group: str, order: str, fraction: float = 0.5
                     break
             st.update(lo=lo, hi=hi, base=below, rows=top - below)
 
-    from pyspark.sql.window import Window
     live = {key: st for key, st in state.items() if st["k"] > 0}
     result = {key: None for key in state}
     if live:

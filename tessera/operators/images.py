@@ -79,6 +79,36 @@ def channels_last(images: DataFrame) -> DataFrame:
     return images.where(readable(t)).withColumn("tensor", t.withField("data", data))
 
 
+def channels_first(images: DataFrame) -> DataFrame:
+    """Readable pictures with data in channel, height, width order; ``layout`` follows.
+
+    The inverse of :func:`channels_last`: output position (c * H + y) * W + x
+    takes channels-last position (y * W + x) * C + c.
+    """
+    last = channels_last(images)
+    t = F.col("tensor")
+    h, w, c = t["height"], t["width"], t["channels"]
+
+    def source(i):
+        x = i % w
+        y = (i / w).cast("int") % h
+        ch = (i / (w * h)).cast("int")
+        return F.get(t["data"], (y * w + x) * c + ch)
+
+    moved = F.transform(F.sequence(F.lit(0), cell_count(t) - 1), source)
+    return (last.withColumn("tensor", t.withField("data", moved))
+            .withColumn("layout", F.lit("channels_first")))
+
+
+def convert_layout(images: DataFrame, to_layout: str) -> DataFrame:
+    """Readable pictures in ``to_layout`` ('channels_last' or 'channels_first')."""
+    if to_layout == "channels_last":
+        return channels_last(images).withColumn("layout", F.lit("channels_last"))
+    if to_layout == "channels_first":
+        return channels_first(images)
+    raise ValueError(f"unknown layout {to_layout!r}")
+
+
 def rescale(images: DataFrame) -> DataFrame:
     """Each value v becomes (v / 255 - 0.5) * 2: 0..255 to -1..1, not clipped."""
     t = F.col("tensor")

@@ -46,6 +46,17 @@ def test_layout_moves_values_without_changing_them(spark):
     assert out[2] == picture(2, 3, 5, 3)[2][3]
 
 
+def test_layout_round_trip(spark):
+    pics = images(spark, [picture(1, 4, 3, 3, "channels_first"), picture(2, 2, 5, 2)])
+    first = io.convert_layout(pics, "channels_first")
+    got = {r["image_id"]: r["tensor"]["data"] for r in first.collect()}
+    assert got[1] == picture(1, 4, 3, 3, "channels_first")[2][3]
+    assert got[2] == picture(2, 2, 5, 2, "channels_first")[2][3]
+    back = io.convert_layout(first, "channels_last")
+    assert {r["image_id"]: r["tensor"]["data"] for r in back.collect()} == {
+        1: picture(1, 4, 3, 3)[2][3], 2: picture(2, 2, 5, 2)[2][3]}
+
+
 def test_rescale_and_mean_center(spark):
     df = images(spark, [(1, "channels_last", (1, 1, 3, [0.0, 127.5, 255.0]))])
     assert io.rescale(df).first()["tensor"]["data"] == [-1.0, 0.0, 1.0]

@@ -140,21 +140,38 @@ def ordered_cutoffs(df: DataFrame, group: str, order: str, fraction: float = 0.5
     return result
 
 
-def holdout_split(spark: SparkSession, rows: DataFrame, fraction: float = 0.5) -> DataFrame:
+def holdout_split(spark: SparkSession, rows: DataFrame, fraction: float = 0.5,
+                  max_rank_rows: int = 2_000_000) -> DataFrame:
     """Adds ``split``: per dataset the first floor(n * (1 - fraction)) rows by sample_id
     are 'train', the rest 'validation'.  Not random, and independent of partitioning.
 
-    The cut-offs (one number per dataset) enter the plan as a literal map, so
-    splitting is a projection with no join or shuffle.
+    Datasets of at most ``max_rank_rows`` rows, however many there are, are
+    ranked with a window partitioned by dataset.  Larger datasets, of which
+    there can only be a few, get an exact cut-off from :func:`ordered_cutoffs`;
+    the cut-offs enter the plan as a literal map, so their split is a
+    projection.
     """
-    cut = ordered_cutoffs(rows.select("dataset", "sample_id"), "dataset", "sample_id", fraction)
+    sizes = rows.groupBy("dataset").agg(F.count(F.lit(1)).alias("n"))
+    big = [r["dataset"] for r in sizes.where(F.col("n") > max_rank_rows).collect()]
+    in_big = F.col("dataset").isin(big) if big else F.lit(False)
+    w = Window.partitionBy("dataset")
+    small = (rows.where(~in_big)
+             .withColumn("_n", F.count(F.lit(1)).over(w))
+             .withColumn("_r", F.row_number().over(w.orderBy("sample_id"))))
+    small = small.withColumn("split", F.when(
+        F.col("_r") <= F.floor(F.col("_n") * F.lit(1 - fraction) + F.lit(1e-9)),
+        F.lit("train")).otherwise(F.lit("validation"))).drop("_n", "_r")
+    if not big:
+        return small
+    cut = ordered_cutoffs(rows.where(in_big).select("dataset", "sample_id"), "dataset",
+                          "sample_id", fraction, max_rank_rows)
     known = {k: v for k, v in cut.items() if v is not None}
-    if not known:
-        return rows.withColumn("split", F.lit("validation"))
-    cutoffs = F.create_map(*[x for k, v in known.items() for x in (F.lit(k), F.lit(v))])
-    limit = F.element_at(cutoffs, F.col("dataset"))
+    limit = (F.element_at(F.create_map(*[x for k, v in known.items() for x in (F.lit(k), F.lit(v))]),
+                          F.col("dataset")) if known else F.lit(None))
     train = F.coalesce(F.col("sample_id") <= limit, F.lit(False))
-    return rows.withColumn("split", F.when(train, F.lit("train")).otherwise(F.lit("validation")))
+    large = rows.where(in_big).withColumn(
+        "split", F.when(train, F.lit("train")).otherwise(F.lit("validation")))
+    return small.unionByName(large)
 
 
 # --- scoring ------------------------------------------------------------------------

@@ -85,6 +85,22 @@ def test_half_holdout_of_five_rows_trains_on_first_two(spark):
                    (50, "validation")]
 
 
+@pytest.mark.parametrize("cap", [10_000_000, 3])
+def test_holdout_split_is_the_same_for_small_and_large_groups(spark, cap):
+    rng = np.random.default_rng(4)
+    data = [(int(i), f"reg_d{g}", [0.0], 1.0)
+            for i, g in zip(rng.choice(10**6, 90, replace=False), rng.choice([1, 2, 3], 90))]
+    df = spark.createDataFrame(data, "sample_id bigint, dataset string, features array<double>, "
+                                     "target double")
+    got = rows(mo.holdout_split(spark, df.repartition(4), 0.5, max_rank_rows=cap),
+               "sample_id", "split")
+    want = []
+    for g in ("reg_d1", "reg_d2", "reg_d3"):
+        ids = sorted(i for i, d, _, _ in data if d == g)
+        want += [(i, "train" if pos < len(ids) // 2 else "validation") for pos, i in enumerate(ids)]
+    assert got == sorted(want)
+
+
 @pytest.mark.parametrize("cap", [10_000_000, 40, 7])
 def test_ordered_cutoff_matches_sorting(spark, cap):
     rng = np.random.default_rng(3)

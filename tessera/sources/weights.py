@@ -42,11 +42,17 @@ def shape_size(shape) -> F.Column:
 
 
 def parameter_check(weights: DataFrame) -> DataFrame:
-    """(model, layer_index, param, expected, stored, chunks, complete) per parameter."""
-    rows = weights.dropDuplicates(["model", "layer_index", "param", "chunk"])
+    """(model, layer_index, param, expected, stored, chunks, complete) per parameter.
+
+    Rows repeating a (model, layer_index, param, chunk) are copies and count
+    once.  Only fixed-width values are aggregated, so every step is a hash
+    aggregate.
+    """
+    rows = weights.select(*PARAM_KEY, "chunk", shape_size(F.col("shape")).alias("expected"),
+                          F.size("data").cast("long").alias("stored")).distinct()
     return rows.groupBy(*PARAM_KEY).agg(
-        shape_size(F.first("shape")).alias("expected"),
-        F.sum(F.size("data")).cast("long").alias("stored"),
+        F.max("expected").alias("expected"),
+        F.sum("stored").cast("long").alias("stored"),
         F.count(F.lit(1)).cast("int").alias("chunks"),
         F.min("chunk").alias("lo"), F.max("chunk").alias("hi"),
     ).select(*PARAM_KEY, "expected", "stored", "chunks",
@@ -56,7 +62,8 @@ def parameter_check(weights: DataFrame) -> DataFrame:
 
 def parameter_counts(weights: DataFrame) -> DataFrame:
     """(model, layers, parameters) from declared shapes; missing chunks do not matter."""
-    params = weights.groupBy(*PARAM_KEY).agg(shape_size(F.first("shape")).alias("size"))
+    params = (weights.select(*PARAM_KEY, shape_size(F.col("shape")).alias("size"))
+              .groupBy(*PARAM_KEY).agg(F.max("size").alias("size")))
     return params.groupBy("model").agg(
         F.count_distinct("layer_index").cast("int").alias("layers"),
         F.sum("size").cast("long").alias("parameters"))
@@ -65,14 +72,15 @@ def parameter_counts(weights: DataFrame) -> DataFrame:
 def assemble(weights: DataFrame) -> DataFrame:
     """One row per parameter: (model, layer_index, layer, activation, param, shape, values).
 
-    Chunks are joined in chunk order.  Use on complete parameters only.
+    Chunks are joined in chunk order; a repeated chunk (a copy) is used once.
+    Use on complete parameters only.
     """
-    rows = weights.dropDuplicates(["model", "layer_index", "param", "chunk"])
-    g = rows.groupBy(*PARAM_KEY).agg(
-        F.first("layer").alias("layer"), F.first("activation").alias("activation"),
-        F.first("shape").alias("shape"),
-        F.array_sort(F.collect_list(F.struct("chunk", "data"))).alias("chunks"))
-    return g.select("model", "layer_index", "layer", "activation", "param", "shape",
+    g = weights.groupBy(*PARAM_KEY).agg(
+        F.array_sort(F.array_distinct(F.collect_list(F.struct("chunk", "data")))).alias("chunks"),
+        F.collect_set(F.struct("layer", "activation", "shape")).alias("meta"))
+    meta = F.get(F.col("meta"), 0)
+    return g.select("model", "layer_index", meta["layer"].alias("layer"),
+                    meta["activation"].alias("activation"), "param", meta["shape"].alias("shape"),
                     F.flatten(F.transform("chunks", lambda c: c["data"])).alias("values"))
 
 
@@ -165,9 +173,12 @@ def load_weights(spark: SparkSession, path: str, expected: DataFrame) -> DataFra
 def save_model(weights: DataFrame, path: str) -> None:
     """Save whole models: structure rows under ``path/layers``, parameters under ``path/params``."""
     base = path.rstrip("/")
-    structure = weights.groupBy("model", "layer_index").agg(
-        F.first("layer").alias("layer"), F.first("activation").alias("activation"),
+    grouped = weights.groupBy("model", "layer_index").agg(
+        F.collect_set(F.struct("layer", "activation")).alias("meta"),
         F.map_from_entries(F.collect_set(F.struct("param", "shape"))).alias("shapes"))
+    meta = F.get(F.col("meta"), 0)
+    structure = grouped.select("model", "layer_index", meta["layer"].alias("layer"),
+                               meta["activation"].alias("activation"), "shapes")
     structure.write.mode("overwrite").parquet(f"{base}/layers")
     save_weights(weights, f"{base}/params")
 

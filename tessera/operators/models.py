@@ -94,8 +94,10 @@ def ordered_cutoffs(df: DataFrame, group: str, order: str, fraction: float = 0.5
             cond = cond & (o <= F.lit(st["hi"]))
         return cond
 
+    stuck: set = set()
     while True:
-        wide = {key: st for key, st in state.items() if st["k"] > 0 and st["rows"] > max_rank_rows}
+        wide = {key: st for key, st in state.items()
+                if st["k"] > 0 and st["rows"] > max_rank_rows and key not in stuck}
         if not wide:
             break
         fractions = [i / pivots for i in range(1, pivots)]
@@ -111,7 +113,7 @@ def ordered_cutoffs(df: DataFrame, group: str, order: str, fraction: float = 0.5
                 aggs.append(F.count_if(in_range(key, st) & (o <= F.lit(p))).alias(f"c{gi}_{pi}"))
         counts = df.agg(*aggs).first()
         for gi, (key, st) in enumerate(wide.items()):
-            below = st["base"]
+            below, before = st["base"], st["rows"]
             lo, hi, top = st["lo"], st["hi"], st["base"] + st["rows"]
             for pi, p in enumerate(quantiles[key]):
                 c = st["base"] + counts[f"c{gi}_{pi}"]
@@ -121,6 +123,10 @@ def ordered_cutoffs(df: DataFrame, group: str, order: str, fraction: float = 0.5
                     hi, top = p, c
                     break
             st.update(lo=lo, hi=hi, base=below, rows=top - below)
+            if st["rows"] >= before:
+                # The pivots did not split the range (values crowd together):
+                # rank what is left directly rather than loop.
+                stuck.add(key)
 
     live = {key: st for key, st in state.items() if st["k"] > 0}
     result = {key: None for key in state}

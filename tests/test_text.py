@@ -167,3 +167,13 @@ def test_skewed_document_without_broadcasts(spark):
             else:
                 spark.conf.set(k, v)
     assert got == want
+
+
+def test_text_file_names_keep_plus_signs_and_spaces(spark, workdir):
+    import os
+    os.makedirs(f"{workdir}/names")
+    for name in ("a+b.txt", "s p.txt", "a.b.txt", "noext", ".hidden", "_SUCCESS"):
+        with open(f"{workdir}/names/{name}", "w") as fh:
+            fh.write("word\n")
+    docs = src.text_corpus(src.read_text_files(spark, [f"{workdir}/names"]))
+    assert sorted(r["doc_id"] for r in docs.collect()) == ["a+b", "a.b", "noext", "s p"]

@@ -139,17 +139,27 @@ def alexnet_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  classes=1000, seed=NETWORK_SEED)
 
 
-def vgg16_top5(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five most probable named classes per 224-pixel picture, by a VGG16 classifier
-    with one output per stored class name."""
+def _named_top5(spark: SparkSession, tables_dir: str, network: str) -> DataFrame:
     names = spark.read.parquet(table_path(tables_dir, "class_names"))
     classes = names.agg(F.max("class_id")).first()[0] + 1
-    kept, _ = io.prepare(_images(spark, tables_dir), "vgg16", include_top=True)
-    scored = inference.run_network(kept, "vgg16", include_top=True, classes=classes,
+    kept, _ = io.prepare(_images(spark, tables_dir), network, include_top=True)
+    scored = inference.run_network(kept, network, include_top=True, classes=classes,
                                    seed=NETWORK_SEED)
     return fo.top_classes(scored, names, 5, key="image_id")
 
 
+def vgg16_top5(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most probable named classes per 224-pixel picture, by a VGG16 classifier
+    with one output per stored class name."""
+    return _named_top5(spark, tables_dir, "vgg16")
+
+
+def inception_v3_top5(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most probable named classes per 299-pixel picture, by an Inception V3
+    classifier with one output per stored class name."""
+    return _named_top5(spark, tables_dir, "inception_v3")
+
+
 def vgg16_pooled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """VGG16 convolutional features of every large-enough picture, averaged per channel."""
     kept, _ = io.prepare(_images(spark, tables_dir), "vgg16", include_top=False)

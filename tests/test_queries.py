@@ -107,3 +107,16 @@ def test_network_queries_have_the_derived_shapes(spark, medium):
     top = image_queries.vgg16_top5(spark, medium).collect()
     assert top and all(r["name"] is not None for r in top)
     assert sorted({r["rank"] for r in top}) == [1, 2, 3, 4, 5]
+
+
+def test_inception_top5_ranks_named_classes(spark, data_dir):
+    top = image_queries.inception_v3_top5(spark, os.path.join(data_dir, "sf0.1")).collect()
+    by_image = {}
+    for r in top:
+        by_image.setdefault(r["image_id"], []).append(r)
+    assert by_image
+    for picks in by_image.values():
+        picks.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in picks] == [1, 2, 3, 4, 5]
+        probs = [r["probability"] for r in picks]
+        assert probs == sorted(probs, reverse=True) and all(r["name"] for r in picks)

@@ -108,16 +108,18 @@ def tfidf(corpus: DataFrame, denominator: str = "distinct", n_docs: int | None =
     return tfidf_weights(counts, total, denominator)
 
 
-def tfidf_float32(freqs: DataFrame, n_docs: int = 4) -> DataFrame:
+def tfidf_float32(freqs: DataFrame, n_docs: int = 4, counts: DataFrame | None = None) -> DataFrame:
     """Scores with 32-bit rounding at three steps and a fixed corpus size.
 
     tfidf = f32(f32(n / doc_size) * log10(f32(n_docs / df))); the logarithm
-    and product are taken in double.  The corpus size is a fixed constant
+    and product are taken in double.  df counts the rows of each term in
+    ``counts`` when given (so that the counts are computed once for both
+    branches), else in ``freqs``.  The corpus size is a fixed constant
     (four by default, the compatibility setting of the stored chain) rather
     than a count, so terms in more than ``n_docs`` documents score below zero;
     they are kept.
     """
-    dfs = freqs.groupBy("term").agg(rows_of(F.col("n")).alias("df"))
+    dfs = (freqs if counts is None else counts).groupBy("term").agg(rows_of(F.col("n")).alias("df"))
     tf = float32(F.col("n") / F.col("doc_size")).cast("double")
     idf = F.log10(float32(F.lit(float(n_docs)) / F.col("df")).cast("double"))
     return freqs.join(dfs, "term").select("doc_id", "term", float32(tf * idf).alias("tfidf"))
@@ -125,7 +127,8 @@ def tfidf_float32(freqs: DataFrame, n_docs: int = 4) -> DataFrame:
 
 def tfidf_compat(corpus: DataFrame, n_docs: int = 4) -> DataFrame:
     """Compatibility TF-IDF from a corpus: fixed corpus size, float32 steps."""
-    return tfidf_float32(term_frequencies(term_counts(corpus), "distinct"), n_docs)
+    counts = term_counts(corpus)
+    return tfidf_float32(term_frequencies(counts, "distinct"), n_docs, counts)
 
 
 def top_terms(weights: DataFrame, k: int = 5) -> DataFrame:

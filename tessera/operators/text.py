@@ -199,7 +199,8 @@ def frequent_terms(corpus: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Document frequencies are counted with a partial aggregate per term; the
     corpus size is a scalar subquery, so only the qualifying terms leave the
-    final aggregation.
+    final aggregation.  Only the presence of a term in a document matters, so
+    ``corpus`` may repeat lines.
     """
     counts = term_counts(corpus)
     n_docs = document_count(corpus)

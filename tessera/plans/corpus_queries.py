@@ -84,12 +84,18 @@ def corpus_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.corpus_statistics(load_corpus(spark, tables_dir))
 
 
+def _visible(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return src.visible_lines(src.read_corpus_lines(spark, table_path(tables_dir, "corpus_lines")))
+
+
 def corpus_approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.approx_distinct_terms(load_corpus(spark, tables_dir))
+    """Repeated lines add no new term, so the sketch reads the lines as listed."""
+    return ops.approx_distinct_terms(_visible(spark, tables_dir))
 
 
 def corpus_frequent_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.frequent_terms(load_corpus(spark, tables_dir), 0.01)
+    """Repeated lines change no document frequency, so the lines are read as listed."""
+    return ops.frequent_terms(_visible(spark, tables_dir), 0.01)
 
 
 def corpus_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

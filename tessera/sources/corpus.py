@@ -41,6 +41,18 @@ def readable_lines(lines: DataFrame) -> DataFrame:
             .withColumn("doc_id", document_id(F.col("file_name"))))
 
 
+def visible_lines(lines: DataFrame) -> DataFrame:
+    """Lines of readable files with ``doc_id``, repeats kept.
+
+    For questions a repeated line cannot change (which terms occur, which
+    documents hold a term, how many documents there are) this skips the
+    de-duplication shuffle of the whole text.
+    """
+    name = file_name(F.col("file_path"))
+    return (lines.where(~is_hidden(name)).select("file_path", "line_no", "text")
+            .withColumn("doc_id", document_id(file_name(F.col("file_path")))))
+
+
 def corpus_scan(lines: DataFrame) -> DataFrame:
     """(file_name, file_path, line_no, text): one row per line of a readable file."""
     return readable_lines(lines).select("file_name", "file_path", "line_no", "text")

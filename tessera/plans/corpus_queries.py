@@ -22,6 +22,10 @@ def load_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.readable_lines(src.read_corpus_lines(spark, table_path(tables_dir, "corpus_lines")))
 
 
+def _visible(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return src.visible_lines(src.read_corpus_lines(spark, table_path(tables_dir, "corpus_lines")))
+
+
 def corpus_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.corpus_scan_paths(spark, table_path(tables_dir, "corpus_lines"))
 
@@ -52,7 +56,9 @@ def corpus_term_frequencies_tokens(spark: SparkSession, tables_dir: str) -> Data
 
 
 def corpus_document_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    corpus = load_corpus(spark, tables_dir)
+    """Which documents hold a term, and how many documents there are, do not
+    depend on repeated lines, so the lines are read as listed."""
+    corpus = _visible(spark, tables_dir)
     return ops.document_frequencies(ops.term_counts(corpus), ops.document_count(corpus))
 
 
@@ -84,10 +90,6 @@ def corpus_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.corpus_statistics(load_corpus(spark, tables_dir))
 
 
-def _visible(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.visible_lines(src.read_corpus_lines(spark, table_path(tables_dir, "corpus_lines")))
-
-
 def corpus_approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated lines add no new term, so the sketch reads the lines as listed."""
     return ops.approx_distinct_terms(_visible(spark, tables_dir))

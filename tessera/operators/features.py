@@ -184,6 +184,10 @@ def score_heads(maps: DataFrame, weights: DataFrame, heads: dict[str, str] = HEA
             .select("map_id", F.element_at(head_of, F.col("extractor")).alias("model"),
                     F.col("tensor.data").alias("x")))
     if declared > broadcast_limit:
+        if maps.isStreaming:
+            raise ValueError(f"heads of {declared} values exceed the broadcast limit of "
+                             f"{broadcast_limit}; score the stored maps in batch, where the "
+                             "product runs as a distributed join")
         return score_heads_by_join(rows, weights.where(F.col("model").isin(names)))
     layers = collect_layers(weights, names, max_values=broadcast_limit)
     bc = spark.sparkContext.broadcast(layers)

@@ -177,3 +177,10 @@ def test_text_file_names_keep_plus_signs_and_spaces(spark, workdir):
             fh.write("word\n")
     docs = src.text_corpus(src.read_text_files(spark, [f"{workdir}/names"]))
     assert sorted(r["doc_id"] for r in docs.collect()) == ["a+b", "a.b", "noext", "s p"]
+
+
+def test_scanning_several_roots_unions_them(spark, workdir):
+    corpus_lines(spark, {"/c/p0/a.txt": ["x", "y"], "/c/p0/b.txt": ["z"]}).write.parquet(f"{workdir}/p0")
+    corpus_lines(spark, {"/c/p1/c.txt": ["w"], "/c/p0/b.txt": ["z"]}).write.parquet(f"{workdir}/p1")
+    got = rows(src.corpus_scan_paths(spark, f"{workdir}/p0", f"{workdir}/p1"), "file_path", "line_no")
+    assert got == [("/c/p0/a.txt", 1), ("/c/p0/a.txt", 2), ("/c/p0/b.txt", 1), ("/c/p1/c.txt", 1)]

@@ -170,7 +170,9 @@ def corpus_statistics(lines: DataFrame) -> DataFrame:
     """One row: documents, lines, tokens, doc_term_pairs, distinct_terms, max_df, at_tokens.
 
     Pair-level and term-level figures are each one struct-valued scalar
-    subquery over the shared counts, so the corpus is tokenized once.
+    subquery over the same counts; the de-duplication shuffle is shared, and
+    so is the count shuffle when adaptive execution reuses it between the
+    two subqueries.
     """
     counts = term_counts(lines)
     pairs = counts.agg(F.struct(

@@ -49,21 +49,32 @@ def _upsert(sink: str):
     return write
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_with_state_partitions(writer, spark: SparkSession, partitions: int | None):
-    """Start a stateful stream with a chosen number of state partitions.
+    """Start a stateful stream with a chosen number of state partitions, kept in RocksDB.
 
     The number is taken from the session's shuffle setting when the stream
     first starts and is then fixed in its checkpoint, so it is set here to
     match the cluster (default: its core count) rather than a session-wide
-    default sized for batch shuffles.
+    default sized for batch shuffles.  The de-duplication state grows with
+    the corpus, so it is kept in RocksDB (on local disk, backed up to the
+    checkpoint) rather than in executor memory.
     """
-    wanted = str(partitions or spark.sparkContext.defaultParallelism)
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    settings = {"spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism),
+                "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def start_term_counts(spark: SparkSession, source: str, checkpoint: str, sink: str,

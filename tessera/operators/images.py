@@ -22,9 +22,6 @@ NETWORK_SIDES = {
 # Per-channel means subtracted after the RGB to BGR swap (B, G, R order).
 BGR_MEANS = (103.939, 116.779, 123.68)
 
-TENSOR_TYPE = "struct<height:int,width:int,channels:int,data:array<float>>"
-
-
 def cell_count(t: Column) -> Column:
     return t["height"] * t["width"] * t["channels"]
 

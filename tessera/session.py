@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -84,12 +83,3 @@ def is_inside(spark: SparkSession, child: str, parent: str) -> bool:
     """Whether ``child`` equals or lies below ``parent``."""
     c, p = qualified(spark, child), qualified(spark, parent)
     return c == p or c.startswith(p + "/")
-
-
-def local_dir(path: str) -> str | None:
-    """The local folder behind a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

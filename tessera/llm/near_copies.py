@@ -1,17 +1,18 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
 A document is its bag of five-word shingles (lower case; words lie between ASCII
-white space), weighted by how often each occurs.  ProbMinHash lets every shingle
+white space), weighted by the logarithm of how often each occurs, so that one
+phrase said over and over doesn't stand for the whole text.  ProbMinHash lets every shingle
 send points of a Poisson process, at a rate of its weight, to random registers.
 A register keeps the shingle whose point arrived first, so two registers agree
 with the probability Jaccard similarity of the two bags.  A document stops
 drawing points once the next arrival can't change any register.
 
 Documents whose registers agree in a whole band become candidates.  Inside a
-band's bucket they aren't compared pair by pair: every member is checked against
-one pivot, and only members that are still in different components afterwards
-are compared with each other.  The check is the exact Jaccard similarity of the
-shingle sets.
+band's bucket every member meets one pivot, and only members that are still in
+different components afterwards meet each other.  Pairs whose registers agree too
+rarely for the similarity asked for go no further.  The others are checked by the
+exact Jaccard similarity of their shingle sets.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -34,8 +35,11 @@ SIMILARITY = 0.8
 # make candidates of pairs below 0.3 less than once in 100.
 BANDS, BAND_ROWS = 40, 7
 PIVOT_ROUNDS = 2
+# Registers may estimate a similarity lower by this, over three standard errors, before a pair is given up.
+MARGIN = 0.08
+_MARKS = -(-BANDS * BAND_ROWS // 16)  # integers that hold four bits of every register
 
-SKETCH_SCHEMA = ("row long, words_a long, words_b long, n int, shingles array<int>, bands array<long>")
+SKETCH_SCHEMA = "row long, words_a long, words_b long, n int, shingles array<int>, bands array<long>, marks array<long>"
 
 
 def mix(values: np.ndarray, seed: int) -> np.ndarray:
@@ -104,6 +108,11 @@ def prob_min_hash(document: np.ndarray, element: np.ndarray, weight: np.ndarray,
     return (table & np.uint64(2**32 - 1)).reshape(n_docs, registers)
 
 
+def _rows_as_lists(table: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(table.view(np.int64).ravel()))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin in range(0, batch.num_rows, 4096):
@@ -111,18 +120,23 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = part.column(1)
             document, element, counts, digest_a, digest_b = shingle_bags(texts)
             n_docs = part.num_rows
-            signature = prob_min_hash(document, element, counts.astype(np.float64), n_docs, BANDS * BAND_ROWS)
+            signature = prob_min_hash(document, element, np.log2(1.0 + counts), n_docs, BANDS * BAND_ROWS)
             bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None, :], n_docs, axis=0)
             for k in range(BAND_ROWS):
                 bands = mix(bands ^ signature[:, k::BAND_ROWS], k)
+            low_bits = np.zeros((n_docs, _MARKS * 16), np.uint64)
+            low_bits[:, :BANDS * BAND_ROWS] = signature & np.uint64(15)
+            marks = np.zeros((n_docs, _MARKS), np.uint64)
+            for k in range(16):
+                marks |= low_bits[:, k::16] << np.uint64(4 * k)
             sizes = np.bincount(document, minlength=n_docs)
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             shingles = (element & np.uint64(2**32 - 1)).astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays([
                 part.column(0), pa.array(digest_a.view(np.int64)), pa.array(digest_b.view(np.int64)),
                 pa.array(sizes.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles)),
-                pa.ListArray.from_arrays(pa.array(np.arange(0, (n_docs + 1) * BANDS, BANDS, dtype=np.int32)), pa.array(bands.view(np.int64).ravel())),
-            ], names=["row", "words_a", "words_b", "n", "shingles", "bands"])
+                _rows_as_lists(bands), _rows_as_lists(marks),
+            ], names=["row", "words_a", "words_b", "n", "shingles", "bands", "marks"])
 
 
 def _similar(pairs: DataFrame, shapes: DataFrame, similarity: float) -> DataFrame:
@@ -134,10 +148,24 @@ def _similar(pairs: DataFrame, shapes: DataFrame, similarity: float) -> DataFram
             .filter(common >= F.lit(similarity) * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
 
 
+def _may_reach(similarity: float, one: str, other: str) -> Column:
+    """Whether the registers behind two ``marks`` agree often enough for the similarity."""
+    differing = F.lit(0)
+    for k in range(_MARKS):
+        x = F.get(one, F.lit(k)).bitwiseXOR(F.get(other, F.lit(k)))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
+        differing = differing + F.bit_count(x)
+    # Unequal registers still share their four bits once in 16 times.
+    return differing <= BANDS * BAND_ROWS * (1 - similarity + MARGIN) * 15 / 16
+
+
 def _candidates(members: DataFrame, partners: DataFrame, similarity: float) -> DataFrame:
     """Distinct pairs of one bucket that differ in component and could be similar by size."""
-    other = partners.select("bucket", F.col("row").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
+    other = partners.select("bucket", F.col("row").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"),
+                            F.col("marks").alias("marks_b"))
     near = (F.least("n", "n_b") >= F.lit(similarity) * F.greatest("n", "n_b")) & (F.col("component") != F.col("component_b"))
+    near = near & _may_reach(similarity, "marks", "marks_b")
     return members.join(other, "bucket").filter(near).select(
         F.greatest("row", "b").alias("a"), F.least("row", "b").alias("b")).distinct()
 
@@ -149,13 +177,14 @@ def _components_of_similar(sketches: DataFrame, similarity: float) -> DataFrame:
                     .select("row", "n", F.explode("bands").alias("bucket")), "near-copies-bands")
     shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1").select("bucket")
     members = store(entries.join(shared, "bucket", "left_semi").withColumn("component", F.col("row")), "near-copies-buckets")
-    shapes = store(sketches.select("row", "n", "shingles").join(members.select("row").distinct(), "row", "left_semi"),
+    shapes = store(sketches.select("row", "n", "shingles", "marks").join(members.select("row").distinct(), "row", "left_semi"),
                    "near-copies-shapes")
+    members = store(members.join(shapes.select("row", "marks"), "row"), "near-copies-buckets")
     edges = None
     for step in range(PIVOT_ROUNDS + 1):
         if step < PIVOT_ROUNDS:  # one pivot per bucket: the first row, then another one at random
             order = F.col("row") if step == 0 else F.xxhash64("row", F.lit(step))
-            partners = store(members.groupBy("bucket").agg(F.min_by(F.struct("row", "n", "component"), order).alias("pivot"))
+            partners = store(members.groupBy("bucket").agg(F.min_by(F.struct("row", "n", "component", "marks"), order).alias("pivot"))
                              .select("bucket", "pivot.*"), "near-copies-pivots")
         else:  # what pivots left apart is compared in full
             partners = members
@@ -165,7 +194,7 @@ def _components_of_similar(sketches: DataFrame, similarity: float) -> DataFrame:
         if step < PIVOT_ROUNDS:
             labelled = members.drop("component").join(components.withColumnRenamed("node", "row"), "row", "left").withColumn(
                 "component", F.coalesce("component", "row"))
-            labelled = store(labelled.select("row", "n", "bucket", "component"), "near-copies-buckets")
+            labelled = store(labelled.select("row", "n", "bucket", "component", "marks"), "near-copies-buckets")
             apart = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
             members = store(labelled.join(apart.select("bucket"), "bucket", "left_semi"), "near-copies-buckets")
     return components

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import ragged_take
+from tessera.llm.texts import bounded, ragged_take
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
 # How byte-level vocabularies split a text before merging.
@@ -89,7 +89,7 @@ def merge_pairs(words: pa.Array, vocabulary: ByteVocabulary) -> tuple[np.ndarray
     begins = np.concatenate([[0], np.cumsum(lengths)])
     size = int(begins[-1])
     if not size:
-        return np.zeros(len(words) + 1, np.int64), np.zeros(0, np.int64)
+        return np.zeros(len(words) + 1, np.int64), np.zeros(0, np.uint32)
     first = int(np.frombuffer(words.buffers()[1], np.int32)[words.offset])
     token = vocabulary.byte_ids[np.frombuffer(words.buffers()[2], np.uint8)[first:first + size]]
     following = np.arange(1, size + 1)
@@ -145,7 +145,7 @@ def merge_pairs(words: pa.Array, vocabulary: ByteVocabulary) -> tuple[np.ndarray
         ahead = ahead[ahead >= 0]
         register(np.concatenate([at[after >= 0], ahead[token[ahead] != merged]]))
     alive = token >= 0
-    return np.concatenate([[0], np.cumsum(alive)])[begins], token[alive]
+    return np.concatenate([[0], np.cumsum(alive)])[begins], token[alive].astype(np.uint32)
 
 
 def _pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
@@ -172,7 +172,7 @@ def encode_batch(texts: pa.Array, vocabulary: ByteVocabulary) -> tuple[np.ndarra
     """Token ids of every text of a batch, as (starts, ids)."""
     texts = pc.fill_null(texts, "")
     if not len(texts):
-        return np.zeros(1, np.int64), np.zeros(0, np.int64)
+        return np.zeros(1, np.int64), np.zeros(0, np.uint32)
     starts, codes, pieces = _pieces(texts)
     marks = regex.compile("|".join(map(regex.escape, vocabulary.special)) or r"(?!)")
     words: list[str] = []
@@ -194,7 +194,7 @@ def encode_batch(texts: pa.Array, vocabulary: ByteVocabulary) -> tuple[np.ndarra
         at = pc.index(encoded.dictionary, text).as_py()
         if at >= 0:
             sizes = np.diff(word_starts)
-            word_ids = np.concatenate([word_ids[:word_starts[at]], [token], word_ids[word_starts[at + 1]:]])
+            word_ids = np.concatenate([word_ids[:word_starts[at]], np.array([token], np.uint32), word_ids[word_starts[at + 1]:]])
             sizes[at] = 1
             word_starts = np.concatenate([[0], np.cumsum(sizes)])
     ids, ends = ragged_take(word_starts, word_ids, encoded.indices.to_numpy().astype(np.int64))
@@ -215,9 +215,8 @@ def _default_path() -> str:
 
 
 def _binary(starts: np.ndarray, ids: np.ndarray) -> pa.Array:
-    data = ids.astype("<u4").tobytes()
     return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1,
-                                 [None, pa.py_buffer((starts * 4).astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
+                                 [None, pa.py_buffer(starts * 4), pa.py_buffer(ids.astype("<u4", copy=False))]).cast(pa.binary())
 
 
 def encode_texts(docs: DataFrame, text_col: str = "text", vocabulary_path: str | None = None) -> DataFrame:
@@ -231,7 +230,7 @@ def encode_texts(docs: DataFrame, text_col: str = "text", vocabulary_path: str |
     vocabulary = docs.sparkSession.sparkContext.broadcast(load_vocabulary(vocabulary_path or _default_path()))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             starts, ids = encode_batch(batch.column(1), vocabulary.value)
             yield pa.RecordBatch.from_arrays([batch.column(0), _binary(starts, ids), pa.array(np.diff(starts))],
                                              names=["doc", "token_ids", "n_tokens"])
@@ -247,9 +246,9 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str | None = None, output_co
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = [np.frombuffer(x or b"", "<u4") for x in batch.column(1).to_pylist()]
-            starts = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int64)
-            ids = np.concatenate(lists).astype(np.int64) if lists else np.zeros(0, np.int64)
+            stored = pc.fill_null(batch.column(1), b"")
+            starts = np.concatenate([[0], np.cumsum(pc.binary_length(stored).to_numpy() // 4)]).astype(np.int64)
+            ids = np.frombuffer(b"".join(stored.to_pylist()), "<u4")
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(decode_batch(starts, ids, vocabulary.value), pa.string())],
                                              names=["doc", output_col])
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.texts import split_words, store
+from tessera.llm.texts import bounded, split_words, store
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -113,30 +113,27 @@ def _rows_as_lists(table: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(table.view(np.int64).ravel()))
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for begin in range(0, batch.num_rows, 4096):
-            part = batch.slice(begin, 4096)
-            texts = part.column(1)
-            document, element, counts, digest_a, digest_b = shingle_bags(texts)
-            n_docs = part.num_rows
-            signature = prob_min_hash(document, element, np.log2(1.0 + counts), n_docs, BANDS * BAND_ROWS)
-            bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None, :], n_docs, axis=0)
-            for k in range(BAND_ROWS):
-                bands = mix(bands ^ signature[:, k::BAND_ROWS], k)
-            low_bits = np.zeros((n_docs, _MARKS * 16), np.uint64)
-            low_bits[:, :BANDS * BAND_ROWS] = signature & np.uint64(15)
-            marks = np.zeros((n_docs, _MARKS), np.uint64)
-            for k in range(16):
-                marks |= low_bits[:, k::16] << np.uint64(4 * k)
-            sizes = np.bincount(document, minlength=n_docs)
-            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            shingles = (element & np.uint64(2**32 - 1)).astype(np.uint32).view(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                part.column(0), pa.array(digest_a.view(np.int64)), pa.array(digest_b.view(np.int64)),
-                pa.array(sizes.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles)),
-                _rows_as_lists(bands), _rows_as_lists(marks),
-            ], names=["row", "words_a", "words_b", "n", "shingles", "bands", "marks"])
+def _sketch(texts: pa.Array) -> list[pa.Array]:
+    """Columns ``words_a`` to ``marks`` of the sketches."""
+    document, element, counts, digest_a, digest_b = shingle_bags(texts)
+    n_docs = len(texts)
+    signature = prob_min_hash(document, element, np.log2(1.0 + counts), n_docs, BANDS * BAND_ROWS)
+    bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None, :], n_docs, axis=0)
+    for k in range(BAND_ROWS):
+        bands = mix(bands ^ signature[:, k::BAND_ROWS], k)
+    low_bits = np.zeros((n_docs, _MARKS * 16), np.uint64)
+    low_bits[:, :BANDS * BAND_ROWS] = signature & np.uint64(15)
+    marks = np.zeros((n_docs, _MARKS), np.uint64)
+    for k in range(16):
+        marks |= low_bits[:, k::16] << np.uint64(4 * k)
+    sizes = np.bincount(document, minlength=n_docs)
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    shingles = (element & np.uint64(2**32 - 1)).astype(np.uint32).view(np.int32)
+    return [
+        pa.array(digest_a.view(np.int64)), pa.array(digest_b.view(np.int64)),
+        pa.array(sizes.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles)),
+        _rows_as_lists(bands), _rows_as_lists(marks),
+    ]
 
 
 def _similar(pairs: DataFrame, shapes: DataFrame, similarity: float) -> DataFrame:
@@ -230,19 +227,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def _with_sketches(rows: DataFrame) -> DataFrame:
     """Store each row's id and keys next to its sketch; the text itself isn't stored."""
-    kinds = dict(rows.dtypes)
+    schema = f"id {dict(rows.dtypes)['id']}, key_a long, key_b int, {SKETCH_SCHEMA}"
+    names = [column.split()[0] for column in schema.split(", ")]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for sketch in _sketch(iter([batch.select(["row", "text"])])):
-                own = batch.slice(done, sketch.num_rows)
-                done += sketch.num_rows
-                yield pa.RecordBatch.from_arrays(
-                    [own.column("id"), own.column("key_a"), own.column("key_b"), *sketch.columns],
-                    names=["id", "key_a", "key_b", *sketch.schema.names])
-
-    return store(rows.mapInArrow(task, f"id {kinds['id']}, key_a long, key_b int, {SKETCH_SCHEMA}"), "near-copies-sketches")
+        for batch in bounded(batches):
+            kept = [batch.column(name) for name in ("id", "key_a", "key_b", "row")]
+            yield pa.RecordBatch.from_arrays([*kept, *_sketch(batch.column("text"))], names=names)
+
+    return store(rows.mapInArrow(task, schema), "near-copies-sketches")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.session import scratch_path
 
+BATCH_BYTES = 16_000_000
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -32,6 +35,22 @@ def without_white_space(text: Column) -> Column:
     return out
 
 
+def bounded(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts take about ``BATCH_BYTES`` at most.
+
+    Keeps a task's memory within bounds when texts are long.  A longer text comes alone.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes, dtype=np.int64)
+        begin = 0
+        while begin < batch.num_rows:
+            before = ends[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(ends, before + BATCH_BYTES, side="right")))
+            yield batch.slice(begin, end - begin)
+            begin = end
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Words of a batch of texts between ASCII white space, as codes.
 
@@ -59,5 +78,10 @@ def ragged_take(starts: np.ndarray, values: np.ndarray, picks: np.ndarray) -> tu
     """
     sizes = (starts[1:] - starts[:-1])[picks]
     ends = np.concatenate([[0], np.cumsum(sizes)])
-    index = np.arange(ends[-1]) + np.repeat(starts[:-1][picks] - ends[:-1], sizes)
-    return values[index], ends
+    out = np.empty(ends[-1], values.dtype)
+    # In blocks, as the index of a block takes several times the room of its values.
+    cuts = np.unique(np.concatenate([np.searchsorted(ends, np.arange(0, ends[-1], 1 << 20)), [len(picks)]])).tolist()
+    for a, b in zip([0, *cuts], cuts, strict=False):
+        index = np.arange(ends[a], ends[b]) + np.repeat(starts[picks[a:b]] - ends[a:b], sizes[a:b])
+        out[ends[a]:ends[b]] = values[index]
+    return out, ends

@@ -1,8 +1,8 @@
 """Token ids in Arrow files of equal-length sequences.
 
 Every shard is a pair of Arrow files.  ``sequences`` holds record batches of two
-fixed-size-list columns, ``input_ids`` and ``mask`` (1 for an id, 0 for the padding
-after the shard's last one).  Every batch but the last has the same number of
+fixed-size-list columns, ``input_ids`` (16 bits each if the vocabulary fits) and
+``mask`` (false for the padding after the shard's last id).  Every batch but the last has the same number of
 rows, so sequence ``i`` is found by division and read from a memory map without a
 copy.  ``documents`` says which stretch of the shard's ids each document takes.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.texts import ragged_take, split_words, store
+from tessera.llm.texts import bounded, ragged_take, split_words, store
 from tessera.session import scratch_path
 
 SEQUENCE_LENGTH = 2048
@@ -87,16 +87,17 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return _encoders[tokenizer_json]
 
 
-def _sequence_schema(length: int) -> pa.Schema:
-    return pa.schema([("input_ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def _sequence_schema(length: int, id_type: pa.DataType) -> pa.Schema:
+    return pa.schema([("input_ids", pa.list_(id_type, length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 class _ShardWriter:
     """Cuts a stream of ids into sequences and writes them in full batches."""
 
-    def __init__(self, filesystem: fs.FileSystem, path: str, length: int) -> None:
+    def __init__(self, filesystem: fs.FileSystem, path: str, length: int, vocabulary_size: int) -> None:
         self.length, self.left, self.total = length, np.zeros(0, np.uint32), 0
-        self.writer = pa.ipc.new_file(filesystem.open_output_stream(path), _sequence_schema(length))
+        self.schema = _sequence_schema(length, pa.uint16() if vocabulary_size <= 2**16 else pa.uint32())
+        self.writer = pa.ipc.new_file(filesystem.open_output_stream(path), self.schema)
 
     def add(self, ids: np.ndarray) -> None:
         self.total += len(ids)
@@ -108,11 +109,10 @@ class _ShardWriter:
         self.left = self.left[full:].copy()
 
     def _write(self, ids: np.ndarray, size: int) -> None:
-        padded = np.zeros(size, np.uint32)
+        padded = np.zeros(size, self.schema.field(0).type.value_type.to_pandas_dtype())
         padded[:len(ids)] = ids
-        mask = (np.arange(size) < len(ids)).astype(np.uint8)
-        columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (padded, mask)]
-        self.writer.write_batch(pa.RecordBatch.from_arrays(columns, schema=_sequence_schema(self.length)))
+        columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (padded, np.arange(size) < len(ids))]
+        self.writer.write_batch(pa.RecordBatch.from_arrays(columns, schema=self.schema))
 
     def close(self) -> None:
         if len(self.left):
@@ -140,15 +140,14 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, writer, index = _encoder(tokenizer.value), None, None
         documents, first = 0, None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in bounded(batches):
             starts, ids = encoder.encode(batch.column(1), end_id)
             if writer is None:
                 filesystem, base = fs.FileSystem.from_uri(target)
                 filesystem.create_dir(base, recursive=True)
                 name, first = uuid.uuid4().hex, batch.column(0).slice(0, 1)
-                writer = _ShardWriter(filesystem, f"{base}/{name}.sequences.arrow", sequence_length)
+                writer = _ShardWriter(filesystem, f"{base}/{name}.sequences.arrow", sequence_length,
+                                      max(end_id + 1, encoder.tokenizer.get_vocab_size()))
                 schema = pa.schema([("doc_id", batch.column(0).type), ("start", pa.int64()), ("n_tokens", pa.int64())])
                 index = pa.ipc.new_file(filesystem.open_output_stream(f"{base}/{name}.documents.arrow"), schema)
             index.write_batch(pa.RecordBatch.from_arrays(
@@ -186,12 +185,13 @@ class TokenSequences:
         batches = self.file.num_record_batches
         return (batches - 1) * self.full + self.file.get_batch(batches - 1).num_rows if batches else 0
 
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of sequence ``i``."""
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """Ids and mask of sequence ``i``, both views of the file."""
         if not 0 <= i < len(self):
             raise IndexError(i)
         batch = self.file.get_batch(i // self.full)
-        return tuple(batch.column(k)[i % self.full].values.to_numpy(zero_copy_only=True) for k in (0, 1))
+        ids, mask = (batch.column(k)[i % self.full].values for k in (0, 1))
+        return ids.to_numpy(zero_copy_only=True), mask
 
 
 def read_token_files(shards: DataFrame) -> DataFrame:
@@ -214,8 +214,8 @@ def read_token_files(shards: DataFrame) -> DataFrame:
                     size = len(held)
                     while begin + size < ends[-1]:
                         part = sequences.get_batch(at)
-                        ids = part.column(0).flatten().to_numpy()[part.column(1).flatten().to_numpy() == 1]
-                        parts.append(ids)
+                        ids = part.column(0).flatten().filter(part.column(1).flatten()).to_numpy()
+                        parts.append(ids.astype(np.uint32))
                         size, at = size + len(ids), at + 1
                     held = np.concatenate(parts)
                     data = held[:ends[-1] - begin].astype("<u4").tobytes()

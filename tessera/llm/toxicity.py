@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.near_copies import mix, shingle_bags
-from tessera.llm.texts import ragged_take, split_words, store
+from tessera.llm.texts import bounded, ragged_take, split_words, store
 
 # Labelled documents that the classifier learns from, at most, and toxic words it keeps.
 SAMPLE_DOCUMENTS = 20_000
@@ -287,7 +287,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list[str]] = {}
-        for batch in batches:
+        for batch in bounded(batches):
             score = 1 / (1 + np.exp(-shared.value.features(batch.column(1), known) @ shared.value.weights))
             if len(known) > 200_000:
                 known.clear()

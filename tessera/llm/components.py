@@ -12,15 +12,16 @@ def _star(edges: DataFrame, towards_larger: bool) -> DataFrame:
     """Link neighbours of each node to the smallest node among them and the node.
 
     ``towards_larger`` moves the neighbours above the node, otherwise those below
-    it and the node itself.  The minima are stored first, so that Spark sees two
-    plain sides and can split the join at a node with very many edges.
+    it and the node itself.  The first step meets nodes with very many edges; there
+    the minima are stored, so that Spark sees two plain sides and can split the join.
     """
     if towards_larger:
         both = edges.select("a", "b").union(edges.select("b", "a"))
     else:
         both = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    lowest = store(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), "components-low")
+    lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
     if towards_larger:
+        lowest = store(lowest, "components-low")
         moved = both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
         moved = both.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(lowest)
@@ -44,6 +45,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if mark == state:
             break
         state = mark
-        current = store(_star(store(_star(current, True), "components"), False), "components")
+        current = store(_star(_star(current, True), False), "components")
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         current.select("b", "b").distinct())

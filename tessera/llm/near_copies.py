@@ -34,7 +34,7 @@ SIMILARITY = 0.8
 # 40 bands of 7 registers miss a pair of similarity 0.8 once in 10,000 times, and
 # make candidates of pairs below 0.3 less than once in 100.
 BANDS, BAND_ROWS = 40, 7
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 1
 # Registers may estimate a similarity lower by this, over three standard errors, before a pair is given up.
 MARGIN = 0.08
 _MARKS = -(-BANDS * BAND_ROWS // 16)  # integers that hold four bits of every register

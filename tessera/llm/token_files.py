@@ -28,7 +28,7 @@ SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 64
 END_ID = 1
 # Words whose ids a Python worker remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 
 _SEPARATOR = "\x01"
 _encoders: dict[str, "WordEncoder"] = {}

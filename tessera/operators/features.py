@@ -73,7 +73,7 @@ def validate_maps(maps: DataFrame) -> DataFrame:
     shape_ok = (want.isNotNull() & (F.get(want, 0) == t["height"]) & (F.get(want, 1) == t["width"])
                 & (F.get(want, 2) == t["channels"]))
     early = (F.when(t.isNull(), F.lit("null_tensor"))
-             .when(F.size(t["data"]) != cell_count(t), F.lit("bad_length"))
+             .when(F.coalesce(F.size(t["data"]), F.lit(-1)) != cell_count(t), F.lit("bad_length"))
              .when(~shape_ok, F.lit("shape")))
     checked = maps.select("map_id", "image_id", "extractor", early.alias("early"))
     first_ok = (checked.where(F.col("early").isNull()).groupBy("image_id", "extractor")
@@ -129,7 +129,8 @@ def normalize(maps: DataFrame, gamma: float = 1.0, beta: float = 0.0, eps: float
 
     Statistics cover all readable maps of the extractor (a whole-table
     batch normalisation); they are aggregated with partial sums and joined
-    back as one small row per extractor.
+    back as one small row per extractor, which is broadcast so that the maps stay
+    where they are.
     """
     stats = (_values(maps).groupBy("extractor", "channel")
              .agg(F.avg("v").alias("m"), F.var_pop("v").alias("var"))
@@ -142,7 +143,7 @@ def normalize(maps: DataFrame, gamma: float = 1.0, beta: float = 0.0, eps: float
         return (F.lit(gamma) * (v.cast("double") - st["m"]) / F.sqrt(st["var"] + F.lit(eps))
                 + F.lit(beta)).cast("float")
 
-    return (readable_maps(maps).join(stats, "extractor")
+    return (readable_maps(maps).join(F.broadcast(stats), "extractor")
             .select("map_id", t.withField("data", F.transform(t["data"], value)).alias("tensor")))
 
 

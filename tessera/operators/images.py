@@ -28,7 +28,7 @@ def cell_count(t: Column) -> Column:
 
 def readable(t: Column) -> Column:
     """Tensor present and holding height * width * channels values."""
-    return t.isNotNull() & (F.size(t["data"]) == cell_count(t))
+    return t.isNotNull() & (F.coalesce(F.size(t["data"]), F.lit(-1)) == cell_count(t))
 
 
 def shape_reason(t: Column, network: str, include_top: bool) -> Column:
@@ -40,7 +40,7 @@ def shape_reason(t: Column, network: str, include_top: bool) -> Column:
     else:
         size_ok = (h >= sides["min"]) & (w >= sides["min"])
     return (F.when(t.isNull(), F.lit("null_tensor"))
-            .when(F.size(t["data"]) != cell_count(t), F.lit("bad_length"))
+            .when(F.coalesce(F.size(t["data"]), F.lit(-1)) != cell_count(t), F.lit("bad_length"))
             .when(t["channels"] != 3, F.lit("channels"))
             .when(~size_ok, F.lit("size")))
 
@@ -165,7 +165,7 @@ WITH cases AS (SELECT * FROM (VALUES ('vgg16', true, 224, 48), ('vgg16', false,
                AS t(network, include_top, top_side, min_side)),
 j AS (SELECT image_id, network, include_top,
              CASE WHEN tensor IS NULL THEN 'null_tensor'
-                  WHEN len(tensor.data) <> tensor.height * tensor.width * tensor.channels THEN 'bad_length'
+                  WHEN coalesce(len(tensor.data), -1) <> tensor.height * tensor.width * tensor.channels THEN 'bad_length'
                   WHEN tensor.channels <> 3 THEN 'channels'
                   WHEN include_top AND NOT (tensor.height = top_side AND tensor.width = top_side) THEN 'size'
                   WHEN NOT include_top AND NOT (tensor.height >= min_side AND tensor.width >= min_side) THEN 'size'

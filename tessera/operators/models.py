@@ -209,11 +209,12 @@ def attach_model(samples: DataFrame, weights: DataFrame, prefix: str) -> DataFra
     """Join each sample to the dense layer of model ``prefix + suffix of its dataset``.
 
     ``reg_d8`` with prefix ``linear`` uses model ``linear_d8``.  The model
-    side holds one row per model.
+    side holds one row per model, as wide as a sample, and is broadcast so that the
+    samples stay where they are.
     """
-    layers = dense_layers(weights).where(F.col("layer_index") == 0)
+    layers = dense_layers(weights.where(F.startswith("model", F.lit(f"{prefix}_d")))).where(F.col("layer_index") == 0)
     model = F.concat(F.lit(prefix), F.regexp_extract("dataset", r"(_d[0-9]+(_k[0-9]+)?)$", 1))
-    return samples.withColumn("model", model).join(layers, "model")
+    return samples.withColumn("model", model).join(F.broadcast(layers), "model")
 
 
 def dense_logits(samples: DataFrame, weights: DataFrame, prefix: str) -> DataFrame:

@@ -97,7 +97,7 @@ def tfidf_weights(counts: DataFrame, n_docs: Column | int,
         (F.col("n") / F.col("doc_size") * F.col("idf")).alias("tfidf"))
 
 
-def tfidf(corpus: DataFrame, denominator: str = "distinct", n_docs: int | None = None) -> DataFrame:
+def tfidf(corpus: DataFrame, denominator: str = "distinct", n_docs: Column | int | None = None) -> DataFrame:
     """TF-IDF in one plan: term frequency times log10(n_docs / df), in double.
 
     ``n_docs`` defaults to the number of distinct documents of the corpus,

@@ -62,12 +62,17 @@ def corpus_document_frequencies(spark: SparkSession, tables_dir: str) -> DataFra
     return ops.document_frequencies(ops.term_counts(corpus), ops.document_count(corpus))
 
 
+def _tfidf(spark: SparkSession, tables_dir: str, denominator: str) -> DataFrame:
+    """TF-IDF with documents counted over the lines as listed, where repeats change nothing."""
+    return ops.tfidf(load_corpus(spark, tables_dir), denominator, ops.document_count(_visible(spark, tables_dir)))
+
+
 def corpus_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.tfidf(load_corpus(spark, tables_dir), "distinct")
+    return _tfidf(spark, tables_dir, "distinct")
 
 
 def corpus_tfidf_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.tfidf(load_corpus(spark, tables_dir), "tokens")
+    return _tfidf(spark, tables_dir, "tokens")
 
 
 def corpus_tfidf_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +80,7 @@ def corpus_tfidf_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.top_terms(ops.tfidf(load_corpus(spark, tables_dir), "distinct"), k=5)
+    return ops.top_terms(_tfidf(spark, tables_dir, "distinct"), k=5)
 
 
 def corpus_term_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,14 +42,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only
-    when neither is set, as in a local test session, a fresh local folder is
-    made and registered so that later calls agree.
+    when neither is set in a local session, a fresh local folder is made and
+    registered so that later calls agree.  On a cluster that is an error, since
+    executors don't share the driver's disk.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tessera-checkpoints-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")

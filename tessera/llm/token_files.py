@@ -56,7 +56,8 @@ class WordEncoder:
         for word, ids in zip(odd := [w for w in words if _SEPARATOR in w], self._ids(odd), strict=True):
             self.known[word] = ids.tobytes()
         groups = [plain[k:k + 500] for k in range(0, len(plain), 500)]
-        for group, ids in zip(groups, self._ids([f" {_SEPARATOR} ".join(g) for g in groups]), strict=True):
+        for group in groups:  # one text at a time: an encoding takes far more room than its ids
+            ids = self._ids([f" {_SEPARATOR} ".join(group)])[0]
             cuts = np.flatnonzero(ids == self.separator).tolist()
             data = ids.tobytes()
             for word, a, b in zip(group, [-1, *cuts], [*cuts, len(ids)], strict=True):
@@ -83,6 +84,7 @@ class WordEncoder:
 def _encoder(tokenizer_json: str) -> WordEncoder:
     if tokenizer_json not in _encoders:
         _encoders.clear()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         _encoders[tokenizer_json] = WordEncoder(tokenizer_json)
     return _encoders[tokenizer_json]
 
@@ -140,7 +142,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, writer, index = _encoder(tokenizer.value), None, None
         documents, first = 0, None
-        for batch in bounded(batches):
+        for batch in bounded(batches, max_bytes=4_000_000):
             starts, ids = encoder.encode(batch.column(1), end_id)
             if writer is None:
                 filesystem, base = fs.FileSystem.from_uri(target)

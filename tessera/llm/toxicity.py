@@ -53,8 +53,8 @@ def _letter_codes() -> np.ndarray:
 
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of all runs of four letter codes in the texts that a task reads."""
-    table, counts = _letter_codes(), np.zeros(_SIZE**4, np.int64)
-    for batch in batches:
+    table, counts = _letter_codes().astype(np.int32), np.zeros(_SIZE**4, np.int64)
+    for batch in bounded(batches, max_bytes=4_000_000):
         text = b" ".join(x.encode() for x in pc.ascii_lower(pc.fill_null(batch.column(0), "")).to_pylist())
         codes = table[np.frombuffer(b"   " + text + b" ", np.uint8)]
         codes = codes[codes >= 0]
@@ -287,7 +287,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list[str]] = {}
-        for batch in bounded(batches):
+        for batch in bounded(batches, max_bytes=8_000_000):
             score = 1 / (1 + np.exp(-shared.value.features(batch.column(1), known) @ shared.value.weights))
             if len(known) > 200_000:
                 known.clear()

@@ -1,12 +1,13 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
-A document is its bag of five-word shingles (lower case; words lie between ASCII
-white space), weighted by the logarithm of how often each occurs, so that one
-phrase said over and over doesn't stand for the whole text.  ProbMinHash lets every shingle
+A document is its set of five-word shingles (lower case; words lie between ASCII
+white space).  Each counts once, however often it occurs, so that one phrase said
+over and over doesn't stand for the whole text.  ProbMinHash lets every shingle
 send points of a Poisson process, at a rate of its weight, to random registers.
-A register keeps the shingle whose point arrived first, so two registers agree
-with the probability Jaccard similarity of the two bags.  A document stops
-drawing points once the next arrival can't change any register.
+A register keeps the shingle whose point arrived first.  All weights are equal
+here, so two registers agree with the Jaccard similarity of the two sets, the
+measure that also decides in the end.  A document stops drawing points once the
+next arrival can't change any register.
 
 Documents whose registers agree in a whole band become candidates.  Inside a
 band's bucket every member meets one pivot, and only members that are still in
@@ -115,9 +116,9 @@ def _rows_as_lists(table: np.ndarray) -> pa.Array:
 
 def _sketch(texts: pa.Array) -> list[pa.Array]:
     """Columns ``words_a`` to ``marks`` of the sketches."""
-    document, element, counts, digest_a, digest_b = shingle_bags(texts)
+    document, element, _, digest_a, digest_b = shingle_bags(texts)
     n_docs = len(texts)
-    signature = prob_min_hash(document, element, np.log2(1.0 + counts), n_docs, BANDS * BAND_ROWS)
+    signature = prob_min_hash(document, element, np.ones(len(element)), n_docs, BANDS * BAND_ROWS)
     bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None, :], n_docs, axis=0)
     for k in range(BAND_ROWS):
         bands = mix(bands ^ signature[:, k::BAND_ROWS], k)

@@ -7,8 +7,10 @@ its own takes over the decision of its connected component.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import urljoin
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from tessera.llm.texts import store
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+_SCHEME = "[A-Za-z][A-Za-z0-9+.-]*:"
 
 
 @dataclass(frozen=True)
@@ -39,15 +42,32 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _ADDRESS, 2), F.lit(""))
 
 
+def absolute_url(page: str | None, base: str, target: str) -> str | None:
+    """Where ``target`` leads from ``page``, whose ``<base>`` has the address ``base`` (empty: none)."""
+    if re.match(_SCHEME, target):
+        return target
+    try:
+        return urljoin(urljoin(page or "", base), target)
+    except ValueError:  # a malformed host
+        return None
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Canonical links and immediate refreshes that pages declare, as edges (``a``, ``b``) of absolute URLs."""
+    """Canonical links and refreshes that pages declare, as edges (``a``, ``b``) of absolute URLs.
+
+    Every declaration of a page is an edge of its own.  Relative targets start from
+    the page's URL, or from its ``<base>`` if it has one.
+    """
     canonical = r"""(?is)<link\b[^>]*\brel=["']?canonical\b[^>]*>"""
     refresh = r"""(?is)<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*>"""
+    href, url = r"""(?i)\bhref=["']?([^"'\s>]+)""", r"""(?i)\burl=["']?([^"'\s>]+)"""
     html = F.coalesce(F.col(html_col), F.lit(""))
-    target = F.coalesce(
-        F.nullif(F.regexp_extract(F.regexp_extract(html, canonical, 0), r"""(?i)\bhref=["']?([^"'\s>]+)""", 1), F.lit("")),
-        F.nullif(F.regexp_extract(F.regexp_extract(html, refresh, 0), r"""(?i)\burl=["']?([^"'\s>]+)""", 1), F.lit("")))
-    return pages.select(F.col(url_col).alias("a"), target.alias("b")).filter(F.contains("b", F.lit("://")))
+    targets = F.concat(F.transform(F.regexp_extract_all(html, F.lit(canonical), F.lit(0)), lambda tag: F.regexp_extract(tag, href, 1)),
+                       F.transform(F.regexp_extract_all(html, F.lit(refresh), F.lit(0)), lambda tag: F.regexp_extract(tag, url, 1)))
+    base = F.regexp_extract(F.regexp_extract(html, r"(?is)<base\b[^>]*>", 0), href, 1)
+    declared = pages.select(F.col(url_col).alias("a"), base.alias("base"), F.explode(targets).alias("target")).filter("target <> ''")
+    absolute = F.udf(absolute_url, "string", useArrow=False)
+    return declared.select("a", absolute("a", "base", "target").alias("b")).filter(F.col("b").rlike(f"^{_SCHEME}//"))
 
 
 def _ruled(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:

@@ -12,7 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs, exact_copies, near_copies, repeated_lines, secret_scan, source_mix, token_files, toxicity
+from tessera.llm import (byte_pairs, byte_tokens, exact_copies, near_copies, repeated_lines, secret_scan, source_mix, token_alignment,
+                         token_files, toxicity)
+from tessera.llm.texts import store
 
 
 def _documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -87,3 +89,20 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity_model(docs, spark, tables_dir), output_col="score")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def rank_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every text by a file of token ranks and decode its ids again."""
+    encoded = byte_tokens.encode_with_ranks(_documents(spark, tables_dir, "doc_id", "text")).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.crc32("char_starts").alias("char_starts_crc32"), "token_ids")
+    return byte_tokens.decode_with_ranks(encoded).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "char_starts_crc32")
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where two tokenizers cut each text at the same places, and how common the links between their tokens are."""
+    aligned = token_alignment.align_tokens(_documents(spark, tables_dir, "doc_id", "text"), *token_alignment.default_paths())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    stored = store(aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256"), "token-alignment")
+    return token_alignment.link_statistics(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

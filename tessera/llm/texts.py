@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ from tessera.session import scratch_path
 
 BATCH_BYTES = 16_000_000
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+# A single space between other characters: no token of a byte-pair vocabulary runs across its left side.
+_BREAK = re.compile(r" (?<=\S )(?=\S)")
 
 
 def store(df: DataFrame, purpose: str) -> DataFrame:
@@ -85,3 +88,16 @@ def ragged_take(starts: np.ndarray, values: np.ndarray, picks: np.ndarray) -> tu
         index = np.arange(ends[a], ends[b]) + np.repeat(starts[picks[a:b]] - ends[a:b], sizes[a:b])
         out[ends[a]:ends[b]] = values[index]
     return out, ends
+
+
+def token_parts(text: str, size: int = 250_000) -> list[str]:
+    """``text`` in parts of about ``size`` characters that can be encoded one by one.
+
+    Each part but the first begins with a single space that follows a word, where
+    every byte-pair tokenizer starts a new token.  Text without such a place stays whole.
+    """
+    parts, begin = [], 0
+    while len(text) - begin > size and (found := _BREAK.search(text, begin + size)):
+        parts.append(text[begin:found.start()])
+        begin = found.start()
+    return [*parts, text[begin:]]

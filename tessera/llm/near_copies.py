@@ -10,9 +10,10 @@ measure that also decides in the end.  A document stops drawing points once the
 next arrival can't change any register.
 
 Documents whose registers agree in a whole band become candidates.  Inside a
-band's bucket every member meets one pivot, and only members that are still in
-different components afterwards meet each other.  Pairs whose registers agree too
-rarely for the similarity asked for go no further.  The others are checked by the
+band's bucket every member meets one pivot, unless their registers agree too rarely
+for the similarity asked for.  Members of buckets that still hold different components
+afterwards meet through their rarest shingles: similar sets share one of these, at
+places that leave room for the overlap they need.  All these pairs are checked by the
 exact Jaccard similarity of their shingle sets.
 """
 
@@ -40,7 +41,10 @@ PIVOT_ROUNDS = 1
 MARGIN = 0.08
 _MARKS = -(-BANDS * BAND_ROWS // 16)  # integers that hold four bits of every register
 
-SKETCH_SCHEMA = "row long, words_a long, words_b long, n int, shingles array<int>, bands array<long>, marks array<long>"
+# Bits that tell, for as many classes of shingles, whether a set holds an odd number of them.
+PARITY_BITS = 1024
+
+SKETCH_SCHEMA = "row long, words_a long, words_b long, n int, shingles array<int>, bands array<long>, marks array<long>, parity array<long>"
 
 
 def mix(values: np.ndarray, seed: int) -> np.ndarray:
@@ -114,8 +118,17 @@ def _rows_as_lists(table: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(table.view(np.int64).ravel()))
 
 
+def parity_bits(document: np.ndarray, element: np.ndarray, n_docs: int) -> np.ndarray:
+    """``PARITY_BITS`` bits for each document, as 64-bit integers.
+
+    Two sets that differ in d elements differ in d bits at most.
+    """
+    odd = np.bincount(document * PARITY_BITS + (element % np.uint64(PARITY_BITS)).astype(np.int64), minlength=n_docs * PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(n_docs, PARITY_BITS), axis=1).view(np.uint64)
+
+
 def _sketch(texts: pa.Array) -> list[pa.Array]:
-    """Columns ``words_a`` to ``marks`` of the sketches."""
+    """Columns ``words_a`` to ``parity`` of the sketches."""
     document, element, _, digest_a, digest_b = shingle_bags(texts)
     n_docs = len(texts)
     signature = prob_min_hash(document, element, np.ones(len(element)), n_docs, BANDS * BAND_ROWS)
@@ -133,7 +146,7 @@ def _sketch(texts: pa.Array) -> list[pa.Array]:
     return [
         pa.array(digest_a.view(np.int64)), pa.array(digest_b.view(np.int64)),
         pa.array(sizes.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles)),
-        _rows_as_lists(bands), _rows_as_lists(marks),
+        _rows_as_lists(bands), _rows_as_lists(marks), _rows_as_lists(parity_bits(document, element, n_docs)),
     ]
 
 
@@ -158,8 +171,8 @@ def _may_reach(similarity: float, one: str, other: str) -> Column:
     return differing <= BANDS * BAND_ROWS * (1 - similarity + MARGIN) * 15 / 16
 
 
-def _candidates(members: DataFrame, partners: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs of one bucket that differ in component and could be similar by size."""
+def _pivot_pairs(members: DataFrame, partners: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs of a member and its pivot that differ in component and could be similar by size and registers."""
     other = partners.select("bucket", F.col("row").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"),
                             F.col("marks").alias("marks_b"))
     near = (F.least("n", "n_b") >= F.lit(similarity) * F.greatest("n", "n_b")) & (F.col("component") != F.col("component_b"))
@@ -168,6 +181,36 @@ def _candidates(members: DataFrame, partners: DataFrame, similarity: float) -> D
         F.greatest("row", "b").alias("a"), F.least("row", "b").alias("b")).distinct()
 
 
+def _rare_shingle_pairs(members: DataFrame, shapes: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs of members in different components that may reach the similarity; no such pair is left out.
+
+    All sets are put in one order, rarest shingles first.  A set of n shingles shares
+    more than ``similarity`` x n of them with a similar one, so their first common
+    shingle stands among the few at the start of each.  What follows it in both sets
+    must be enough for the overlap that their sizes call for, and their parity bits
+    must not differ more often than sets of that overlap can.
+    """
+    rows = shapes.join(members.select("row", "component").distinct(), "row").select("row", "component", "n", F.explode("shingles").alias("shingle"))
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
+    ordered = rows.join(shared, "shingle").groupBy("row", "component", "n").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("rarest"))
+    listed = ordered.select("row", "component", "n", (F.col("n") - F.size("rarest")).alias("unshared"), F.posexplode("rarest"))
+    left = (F.col("n") - F.col("unshared") - F.col("pos")).alias("left")  # this shingle and what follows it
+    share = 2 * similarity / (1 + similarity)  # of the smaller set
+    starts = listed.select("row", "component", "n", F.col("col.shingle").alias("shingle"), left).filter(
+        F.col("left") >= F.lit(similarity) * F.col("n") - 1e-6)
+    starts = store(starts.join(shapes.select("row", "parity"), "row"), "near-copies-starts")
+    other = starts.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("row", "component", "n", "left", "parity")])
+    smaller = (F.col("n") < F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("row") < F.col("row_b")))
+    together = F.col("n") + F.col("n_b")
+    differing = sum((F.bit_count(F.get("parity", F.lit(k)).bitwiseXOR(F.get("parity_b", F.lit(k)))) for k in range(PARITY_BITS // 64)), F.lit(0))
+    fits = ((F.col("n") >= F.lit(similarity) * F.col("n_b")) & (F.least("left", "left_b") >= F.lit(share / 2) * together - 1e-6)
+            & (differing <= F.lit(1 - share) * together + 1e-6))
+    return (starts.filter(F.col("left") >= F.lit(share) * F.col("n") - 1e-6).join(other, "shingle")
+            .filter(smaller & fits & (F.col("component") != F.col("component_b")))
+            .select(F.greatest("row", "row_b").alias("a"), F.least("row", "row_b").alias("b")).distinct())
+
+
 def _components_of_similar(sketches: DataFrame, similarity: float) -> DataFrame:
     """Component (``node``, ``component``) of each distinct text that has a similar one."""
     distinct = sketches.groupBy("words_a", "words_b").agg(F.min("row").alias("row")).select("row")
@@ -175,7 +218,7 @@ def _components_of_similar(sketches: DataFrame, similarity: float) -> DataFrame:
                     .select("row", "n", F.explode("bands").alias("bucket")), "near-copies-bands")
     shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1").select("bucket")
     members = store(entries.join(shared, "bucket", "left_semi").withColumn("component", F.col("row")), "near-copies-buckets")
-    shapes = store(sketches.select("row", "n", "shingles", "marks").join(members.select("row").distinct(), "row", "left_semi"),
+    shapes = store(sketches.select("row", "n", "shingles", "marks", "parity").join(members.select("row").distinct(), "row", "left_semi"),
                    "near-copies-shapes")
     members = store(members.join(shapes.select("row", "marks"), "row"), "near-copies-buckets")
     edges = None
@@ -184,9 +227,10 @@ def _components_of_similar(sketches: DataFrame, similarity: float) -> DataFrame:
             order = F.col("row") if step == 0 else F.xxhash64("row", F.lit(step))
             partners = store(members.groupBy("bucket").agg(F.min_by(F.struct("row", "n", "component", "marks"), order).alias("pivot"))
                              .select("bucket", "pivot.*"), "near-copies-pivots")
-        else:  # what pivots left apart is compared in full
-            partners = members
-        found = store(_similar(_candidates(members, partners, similarity), shapes, similarity), "near-copies-edges")
+        else:  # what pivots left apart is compared by its rarest shingles
+            partners = None
+        pairs = _pivot_pairs(members, partners, similarity) if partners else _rare_shingle_pairs(members, shapes, similarity)
+        found = store(_similar(pairs, shapes, similarity), "near-copies-edges")
         edges = found if edges is None else edges.union(found)
         components = store(connected_components(edges), "near-copies-components")
         if step < PIVOT_ROUNDS:
@@ -232,7 +276,7 @@ def _with_sketches(rows: DataFrame) -> DataFrame:
     names = [column.split()[0] for column in schema.split(", ")]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
+        for batch in bounded(batches, max_bytes=4_000_000, max_rows=2000):
             kept = [batch.column(name) for name in ("id", "key_a", "key_b", "row")]
             yield pa.RecordBatch.from_arrays([*kept, *_sketch(batch.column("text"))], names=names)
 
@@ -248,5 +292,5 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     kept = near_copies(docs, id_col, text_col, similarity).filter("kept").select("key_a", "key_b")
     keyed = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     keyed = keyed.select("doc", F.xxhash64("id", "text").alias("key_a"), F.hash("text", "id").alias("key_b"))
-    repeat = F.row_number().over(Window.partitionBy("key_a", "key_b").orderBy("key_a"))
+    repeat = F.row_number().over(Window.partitionBy("key_a", "key_b").orderBy(F.xxhash64("doc")))
     return keyed.join(kept, ["key_a", "key_b"]).withColumn("repeat", repeat).filter("repeat = 1").select("doc.*")

@@ -38,8 +38,9 @@ def without_white_space(text: Column) -> Column:
     return out
 
 
-def bounded(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts take ``max_bytes`` at most.
+def bounded(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = BATCH_BYTES,
+            max_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``max_rows`` at most, whose texts take ``max_bytes`` at most.
 
     Keeps a task's memory within bounds when texts are long.  A longer text comes alone.
     """
@@ -49,7 +50,7 @@ def bounded(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes:
         begin = 0
         while begin < batch.num_rows:
             before = ends[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+            end = min(begin + max_rows, max(begin + 1, int(np.searchsorted(ends, before + max_bytes, side="right"))))
             yield batch.slice(begin, end - begin)
             begin = end
 

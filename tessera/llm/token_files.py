@@ -10,8 +10,10 @@ copy.  ``documents`` says which stretch of the shard's ids each document takes.
 from __future__ import annotations
 
 import os
+import unicodedata
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +30,18 @@ SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 64
 END_ID = 1
 # Words whose ids a Python worker remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 1_000_000
 
 _SEPARATOR = "\x01"
 _encoders: dict[str, "WordEncoder"] = {}
 
 
+@cache
+def _is_letter(char: str) -> bool:
+    """Whether ``char`` is still a single letter in lower case and composed form."""
+    return unicodedata.normalize("NFC", char.lower()).isalpha()
+
+
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
@@ -68,8 +76,8 @@ class WordEncoder:
         # Special tokens are matched before case is dropped, so texts that may hold one keep theirs.
         texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
         starts, codes, words = split_words(texts)
-        # A full stop or comma after a letter is always a token of its own.
-        parts = [(w[:-1], w[-1]) if w[-1:] in self.marks and w[-2:-1].isalpha() else (w, "") for w in words.to_pylist()]
+        # A full stop or comma after a letter is always a token of its own; a mark that the letter ends in may join it.
+        parts = [(w[:-1], w[-1]) if w[-1:] in self.marks and _is_letter(w[-2:-1]) else (w, "") for w in words.to_pylist()]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         self._learn(list({w for w, _ in parts if w not in self.known}))
@@ -142,7 +150,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, writer, index = _encoder(tokenizer.value), None, None
         documents, first = 0, None
-        for batch in bounded(batches, max_bytes=4_000_000):
+        for batch in bounded(batches, max_bytes=8_000_000):
             starts, ids = encoder.encode(batch.column(1), end_id)
             if writer is None:
                 filesystem, base = fs.FileSystem.from_uri(target)

@@ -6,7 +6,8 @@ the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import byte_pairs, exact_copies, near_copies, source_mix, toxicity
@@ -16,8 +17,9 @@ from tessera.llm.texts import store
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text scores below the toxicity threshold."""
-    scored = toxicity.score_toxicity(docs, toxicity_model(docs, spark, sf_dir), output_col="toxicity_score")
-    return scored.filter(F.col("toxicity_score") < toxicity.THRESHOLD).select(*docs.columns)
+    score = "_".join(["score", *docs.columns])  # no column has this name
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, spark, sf_dir), output_col=score)
+    return scored.filter(F.col(f"`{score}`") < toxicity.THRESHOLD).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +37,24 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return source_mix.mix_documents(docs)
 
 
+def stored_position(docs: DataFrame) -> Column:
+    """A number that ascends in the order in which the rows of ``docs`` were written.
+
+    Files are read again in another order, so it comes from the number that Spark gives
+    each file of a sorted table, and from a row's place in the file.  Rows that aren't
+    read from files are numbered as they come.
+    """
+    place = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long") * 2**33 + F.col("_metadata.row_index")
+    try:
+        docs.select(place)
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return place
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their token ids."""
-    return byte_pairs.encode_texts(docs)
+    """Documents with their token ids; ascending ``position`` is the order of training."""
+    return byte_pairs.encode_texts(docs.withColumn("position", stored_position(docs)))
 
 
 STAGES = [

@@ -87,24 +87,44 @@ def document_ids(lines: DataFrame) -> DataFrame:
             .select("file_path", document_id(file_name(F.col("file_path"))).alias("doc_id")))
 
 
+def _file_reader(spark: SparkSession, form: str, recursive: bool, glob: str | None):
+    reader = spark.read.format(form)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.option("pathGlobFilter", glob) if glob else reader
+
+
+def _visible_files(files: DataFrame) -> DataFrame:
+    """Plain ``file_path`` from the listing's ``uri``, without hidden files.
+
+    The uri is percent-decoded, keeping a literal '+'.  The listing leaves out most
+    names starting with '.' or '_', but keeps those that also hold a '='.
+    """
+    path = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
+    named = files.withColumn("file_path", F.regexp_replace(path, "^file:(//)?", "")).drop("uri")
+    return named.where(~is_hidden(file_name(F.col("file_path"))))
+
+
 def read_text_files(spark: SparkSession, paths: list[str], recursive: bool = False,
                     glob: str | None = None) -> DataFrame:
     """Real text files as ``(file_path, text)`` lines, the line-reader form of a corpus.
 
     ``recursive`` descends into folders and ``glob`` keeps matching file names,
     both applied by the file listing itself.  Names starting with '.' or '_'
-    are skipped by the reader.  The stored path is percent-decoded, keeping a
-    literal '+'.
+    are skipped, and so is a byte-order mark that opens a file.
     """
-    reader = spark.read.format("text")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    raw = reader.load(paths).select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("text"))
-    path = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(path, "^file:(//)?", "")
-    return raw.select(path.alias("file_path"), "text")
+    raw = _file_reader(spark, "text", recursive, glob).load(paths)
+    return _visible_files(raw.select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("text"))).select("file_path", "text")
+
+
+def listed_documents(spark: SparkSession, paths: list[str], recursive: bool = False,
+                     glob: str | None = None) -> DataFrame:
+    """(file_path, doc_id) of the files that :func:`read_text_files` reads, blank ones too.
+
+    Only the listing is read, no file's content.  It leaves out files of no bytes.
+    """
+    files = _file_reader(spark, "binaryFile", recursive, glob).load(paths).select(F.col("_metadata.file_path").alias("uri"))
+    return _visible_files(files).select("file_path", document_id(file_name(F.col("file_path"))).alias("doc_id"))
 
 
 def text_corpus(files: DataFrame) -> DataFrame:

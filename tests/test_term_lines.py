@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+import math
+from collections import Counter
+from pathlib import Path
+
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
@@ -9,6 +14,7 @@ from tessera.operators import text as ops
 from tessera.plans import text_jobs as jobs
 from tessera.sources import corpus as src
 from tessera.sources import term_lines as tl
+from tessera.sources.run_records import RECORD_NAME, content_key
 
 # Stored count lines, good and damaged (all made up for the test).
 COUNT_LINES = [
@@ -119,6 +125,75 @@ def test_three_stage_restart_gives_the_same_rows(spark, workdir):
     assert whole == compat
 
 
+def test_rerun_redoes_the_stages_whose_input_changed(spark, workdir):
+    def made():
+        return {s: open(f"{workdir}/chain/{s}/{RECORD_NAME}").read() for s in jobs.STAGES}
+
+    old = corpus_lines(spark, {"/c/a.txt": ["x x y"], "/c/b.txt": ["x z"]})
+    new = corpus_lines(spark, {"/c/a.txt": ["x x y"], "/c/b.txt": ["x z"], "/c/d.txt": ["x new", None]})
+    jobs.stored_chain(old, f"{workdir}/chain")
+    first = made()
+    # Stopped after new counts: the later stages of the first run still lie there, whole.
+    assert jobs.stored_chain(new, f"{workdir}/chain", stop_after="counts") is None
+    stopped = made()
+    assert stopped["counts"] != first["counts"] and stopped["scores"] == first["scores"]
+    expected = rows(ops.tfidf_compat(src.readable_lines(new)))
+    assert rows(jobs.stored_chain(new, f"{workdir}/chain")) == expected
+    third = made()
+    assert third["counts"] == stopped["counts"]
+    assert third["frequencies"] != first["frequencies"] and third["scores"] != first["scores"]
+    assert rows(jobs.stored_chain(new.repartition(3), f"{workdir}/chain")) == expected
+    assert made() == third
+    jobs.stored_chain(new, f"{workdir}/chain", n_docs=5)
+    assert {s for s in jobs.STAGES if made()[s] != third[s]} == {"scores"}
+
+
+def test_content_key_tells_nulls_repeats_and_columns_apart(spark):
+    tables = [[], [("a", None)], [(None, "a")], [("a", "")], [("a", None)] * 2, [("a", None), ("b", "c")]]
+    keys = [content_key(spark.createDataFrame(t, "x string, y string")) for t in tables]
+    assert len(set(keys)) == len(tables)
+
+
+def test_jobs_read_each_others_folders(spark, workdir):
+    root = Path(workdir, "files")
+    # Made-up files: byte-order marks, a blank file, names that need care, hidden files.
+    texts = {"a.txt": "\ufeffx@y x@y all\r\nz", "deep/b c+d.e.txt": "all\n\ufeffx \ufeff\ufeffx", "deep/blank.txt": "\n",
+             "plain": "all z", "_hidden=1.txt": "no", ".hidden": "no", "deep/a.md": "more"}
+    for name, text in texts.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    counts = Counter()
+    for doc, words in {"a": "x@y x@y all z more", "b c+d.e": "all \ufeffx \ufeff\ufeffx", "plain": "all z"}.items():
+        counts.update((doc, w) for w in words.split(" "))
+    size, df = Counter(d for d, _ in counts), Counter(t for _, t in counts)
+
+    jobs.count_text_files(spark, str(root), f"{workdir}/1")
+    jobs.size_stored_counts(spark, f"{workdir}/1", f"{workdir}/2")
+    jobs.score_stored_frequencies(spark, f"{workdir}/2", f"{workdir}/3")
+    assert rows(tl.parse_stored_frequencies(tl.read_lines(spark, f"{workdir}/2"))) == sorted(
+        (d, t, n, size[d]) for (d, t), n in counts.items())
+    f32 = np.float32
+    scores = {(d, t): s for d, t, s in rows(tl.parse_stored_scores(tl.read_lines(spark, f"{workdir}/3")))}
+    assert scores == pytest.approx({(d, t): f32(n / size[d]) * math.log10(f32(4 / df[t])) for (d, t), n in counts.items()})
+
+    # The blank file is the fourth document.
+    weights = {(d, t): w for d, t, w in rows(jobs.text_files_tfidf(spark, str(root)))}
+    assert weights == pytest.approx({(d, t): n / size[d] * math.log10(4 / df[t]) for (d, t), n in counts.items()})
+    flat = jobs.text_files_tfidf(spark, str(root), recursive=False, glob="*.txt")
+    assert {r["doc_id"] for r in flat.collect()} == {"a"}
+
+    (root / "me@home.txt").write_text("\n")
+    with pytest.raises(ValueError, match="me@home"):
+        jobs.count_text_files(spark, str(root), f"{workdir}/4")
+
+
+def test_stored_terms_keep_a_leading_byte_order_mark(spark, workdir):
+    lines = ["\ufeffa@d\t1", "\ufeff\ufeffa@d\t1", "a@d\t1"]
+    for parts in (1, 3):
+        tl.write_lines(spark.createDataFrame([(v,) for v in lines], "value string").repartition(parts), f"{workdir}/lines")
+        assert rows(tl.read_lines(spark, f"{workdir}/lines"), "line") == sorted((v,) for v in lines)
+
+
 def test_merge_recomputes_only_changed_documents(spark, workdir):
     from datetime import datetime, timezone
     late = datetime(2026, 7, 1, tzinfo=timezone.utc)

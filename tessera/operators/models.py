@@ -17,6 +17,8 @@ from pyspark.sql.window import Window
 from tessera.sources.weights import dense_layers
 
 CLIP = 1e-7
+# A cut-off per group takes some 50 bytes, so these make 5 MB at most.
+BROADCAST_GROUPS = 100_000
 
 
 def dataset_width(dataset: Column) -> Column:
@@ -66,118 +68,66 @@ def usable(df: DataFrame, label: str | None = None, kind: str = "target") -> Dat
     return df.where(reason.isNull())
 
 
-def ordered_cutoffs(df: DataFrame, group: str, order: str, fraction: float = 0.5,
-                    max_rank_rows: int = 2_000_000, pivots: int = 32) -> dict:
-    """Per group, the ``order`` value of the last training row, or None when none trains.
+def ordered_cutoffs(rows: DataFrame, group: str, order: str, fraction: float = 0.5,
+                    digit_bits: int = 16) -> DataFrame:
+    """(group, last): per group, the ``order`` value of the last training row.
 
-    With n rows in a group, the first floor(n * (1 - fraction)) by ``order``
-    (unique within a group) train.  The k-th smallest value is found exactly
-    without ranking a large group in one task: while a group's candidate range
-    holds more than ``max_rank_rows`` rows, approximate quantiles propose
-    ``pivots`` values inside it and one aggregation counts the rows at or
-    below each pivot exactly, narrowing the range to the two pivots around
-    rank k.  Only the final small ranges are ranked with a window.  Every
-    pass reads two columns; a few numbers per group reach the driver.
+    With n rows in a group, the first floor(n * (1 - fraction)) by ``order``, a whole
+    number, train; groups in which none trains give no row.  The value is found exactly
+    by its digits of ``digit_bits`` bits, from the highest in which a group's values
+    differ: rows are counted by their leading digits, the running count shows in which
+    range the wanted row lies, and the next pass counts inside that range only.  So
+    tasks count and never sort a group, whatever its size, and each window holds at
+    most one row per digit.
     """
-    g, o = F.col(group), F.col(order)
-    state = {}
-    for r in df.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect():
-        n = r["n"]
-        state[r[group]] = {"k": int(n * (1 - fraction) + 1e-9), "lo": None, "hi": None,
-                           "base": 0, "rows": n}
-
-    def in_range(key, st):
-        cond = g == F.lit(key)
-        if st["lo"] is not None:
-            cond = cond & (o > F.lit(st["lo"]))
-        if st["hi"] is not None:
-            cond = cond & (o <= F.lit(st["hi"]))
-        return cond
-
-    stuck: set = set()
-    while True:
-        wide = {key: st for key, st in state.items()
-                if st["k"] > 0 and st["rows"] > max_rank_rows and key not in stuck}
-        if not wide:
-            break
-        fractions = [i / pivots for i in range(1, pivots)]
-        cond = None
-        for key, st in wide.items():
-            c = in_range(key, st)
-            cond = c if cond is None else cond | c
-        quantiles = {r[group]: sorted(set(r["q"])) for r in df.where(cond).groupBy(group).agg(
-            F.percentile_approx(order, fractions, 20 * pivots).alias("q")).collect()}
-        aggs = []
-        for gi, (key, st) in enumerate(wide.items()):
-            for pi, p in enumerate(quantiles[key]):
-                aggs.append(F.count_if(in_range(key, st) & (o <= F.lit(p))).alias(f"c{gi}_{pi}"))
-        counts = df.agg(*aggs).first()
-        for gi, (key, st) in enumerate(wide.items()):
-            below, before = st["base"], st["rows"]
-            lo, hi, top = st["lo"], st["hi"], st["base"] + st["rows"]
-            for pi, p in enumerate(quantiles[key]):
-                c = st["base"] + counts[f"c{gi}_{pi}"]
-                if c < st["k"]:
-                    lo, below = p, c
-                else:
-                    hi, top = p, c
-                    break
-            st.update(lo=lo, hi=hi, base=below, rows=top - below)
-            if st["rows"] >= before:
-                # The pivots did not split the range (values crowd together):
-                # rank what is left directly rather than loop.
-                stuck.add(key)
-
-    live = {key: st for key, st in state.items() if st["k"] > 0}
-    result = {key: None for key in state}
-    if live:
-        cond = None
-        for key, st in live.items():
-            c = in_range(key, st)
-            cond = c if cond is None else cond | c
-        want = F.create_map(*[x for key, st in live.items()
-                              for x in (F.lit(key), F.lit(st["k"] - st["base"]))])
-        w = Window.partitionBy(group).orderBy(order)
-        picked = (df.where(cond).select(group, order)
-                  .withColumn("rk", F.row_number().over(w))
-                  .where(F.col("rk") == F.element_at(want, g)).collect())
-        for r in picked:
-            result[r[group]] = r[order]
-    return result
+    keys = rows.select(F.col(group).alias("_group"), F.col(order).cast("long").alias("_key"))
+
+    def digits(column: Column, level: int) -> Column:
+        return F.shiftright(column, digit_bits * level)
+
+    levels = -(-64 // digit_bits)
+    ends = keys.groupBy("_group").agg(F.min("_key").alias("lo"), F.max("_key").alias("hi"))
+    groups, *spread = ends.agg(F.count(F.lit(1)), *[
+        F.max(digits(F.col("hi"), i) - digits(F.col("lo"), i)) for i in range(1, levels)]).first()
+    # The lowest level above which no group's values differ.
+    top = sum((s or 0) > 0 for s in spread)
+
+    def few(found: DataFrame) -> DataFrame:
+        """One narrow row per group: broadcast unless there are very many groups."""
+        return F.broadcast(found) if groups <= BROADCAST_GROUPS else found
+
+    whole = Window.partitionBy("_group")
+    found = None
+    for level in range(top, -1, -1):
+        if found is None:
+            counts = keys.groupBy("_group", digits(F.col("_key"), level).alias("_digits")).agg(F.count(F.lit(1)).alias("_rows"))
+            size = F.sum("_rows").over(whole)
+            ranked = counts.withColumn("_rank", F.floor(size * F.lit(1 - fraction) + F.lit(1e-9)))
+        else:
+            above = few(found.select(F.col("_group").alias("_g"), F.col("_digits").alias("_above"), "_rank"))
+            inside = keys.join(above, F.col("_group").eqNullSafe(F.col("_g")) & (digits(F.col("_key"), level + 1) == F.col("_above")))
+            ranked = inside.groupBy("_group", digits(F.col("_key"), level).alias("_digits")).agg(
+                F.count(F.lit(1)).alias("_rows"), F.max("_rank").alias("_rank"))
+        upto = ranked.withColumn("_upto", F.sum("_rows").over(whole.orderBy("_digits")))
+        before = F.col("_upto") - F.col("_rows")
+        found = upto.where((before < F.col("_rank")) & (F.col("_rank") <= F.col("_upto"))).select(
+            "_group", "_digits", (F.col("_rank") - before).alias("_rank"))
+    return few(found.select(F.col("_group").alias(group), F.col("_digits").alias("last")))
 
 
 def holdout_split(spark: SparkSession, rows: DataFrame, fraction: float = 0.5,
-                  max_rank_rows: int = 2_000_000) -> DataFrame:
+                  digit_bits: int = 16) -> DataFrame:
     """Adds ``split``: per dataset the first floor(n * (1 - fraction)) rows by sample_id
     are 'train', the rest 'validation'.  Not random, and independent of partitioning.
 
-    Datasets of at most ``max_rank_rows`` rows, however many there are, are
-    ranked with a window partitioned by dataset.  Larger datasets, of which
-    there can only be a few, get an exact cut-off from :func:`ordered_cutoffs`;
-    the cut-offs enter the plan as a literal map, so their split is a
-    projection.
+    Rows that share the last training row's sample_id all train.  The cut-offs of
+    :func:`ordered_cutoffs`, one number per dataset, are joined to the rows.
     """
-    sizes = rows.groupBy("dataset").agg(F.count(F.lit(1)).alias("n"))
-    big = [r["dataset"] for r in sizes.where(F.col("n") > max_rank_rows).collect()]
-    in_big = F.col("dataset").isin(big) if big else F.lit(False)
-    w = Window.partitionBy("dataset")
-    small = (rows.where(~in_big)
-             .withColumn("_n", F.count(F.lit(1)).over(w))
-             .withColumn("_r", F.row_number().over(w.orderBy("sample_id"))))
-    small = small.withColumn("split", F.when(
-        F.col("_r") <= F.floor(F.col("_n") * F.lit(1 - fraction) + F.lit(1e-9)),
-        F.lit("train")).otherwise(F.lit("validation"))).drop("_n", "_r")
-    if not big:
-        return small
-    cut = ordered_cutoffs(rows.where(in_big).select("dataset", "sample_id"), "dataset",
-                          "sample_id", fraction, max_rank_rows)
-    known = {k: v for k, v in cut.items() if v is not None}
-    limit = (F.element_at(F.create_map(*[x for k, v in known.items() for x in (F.lit(k), F.lit(v))]),
-                          F.col("dataset")) if known else F.lit(None))
-    train = F.coalesce(F.col("sample_id") <= limit, F.lit(False))
-    large = rows.where(in_big).withColumn(
-        "split", F.when(train, F.lit("train")).otherwise(F.lit("validation")))
-    return small.unionByName(large)
+    last = ordered_cutoffs(rows, "dataset", "sample_id", fraction, digit_bits).select(
+        F.col("dataset").alias("_dataset"), F.col("last").alias("_last"))
+    train = F.coalesce(F.col("sample_id") <= F.col("_last"), F.lit(False))
+    return rows.join(last, F.col("dataset").eqNullSafe(F.col("_dataset")), "left").select(
+        *[rows[c] for c in rows.columns], F.when(train, "train").otherwise("validation").alias("split"))
 
 
 # --- scoring ------------------------------------------------------------------------

@@ -85,14 +85,14 @@ def test_half_holdout_of_five_rows_trains_on_first_two(spark):
                    (50, "validation")]
 
 
-@pytest.mark.parametrize("cap", [10_000_000, 3])
-def test_holdout_split_is_the_same_for_small_and_large_groups(spark, cap):
+@pytest.mark.parametrize("bits", [16, 5])
+def test_holdout_split_is_the_same_for_any_digits(spark, bits):
     rng = np.random.default_rng(4)
     data = [(int(i), f"reg_d{g}", [0.0], 1.0)
             for i, g in zip(rng.choice(10**6, 90, replace=False), rng.choice([1, 2, 3], 90))]
     df = spark.createDataFrame(data, "sample_id bigint, dataset string, features array<double>, "
                                      "target double")
-    got = rows(mo.holdout_split(spark, df.repartition(4), 0.5, max_rank_rows=cap),
+    got = rows(mo.holdout_split(spark, df.repartition(4), 0.5, digit_bits=bits),
                "sample_id", "split")
     want = []
     for g in ("reg_d1", "reg_d2", "reg_d3"):
@@ -101,16 +101,20 @@ def test_holdout_split_is_the_same_for_small_and_large_groups(spark, cap):
     assert got == sorted(want)
 
 
-@pytest.mark.parametrize("cap", [10_000_000, 40, 7])
-def test_ordered_cutoff_matches_sorting(spark, cap):
+@pytest.mark.parametrize("bits", [16, 24, 7])
+def test_ordered_cutoff_matches_sorting(spark, bits):
     rng = np.random.default_rng(3)
     ids = rng.choice(10**9, size=600, replace=False)
     groups = rng.choice(["a", "b", "c"], size=600, p=[0.7, 0.2, 0.1])
-    df = spark.createDataFrame([(g, int(i)) for g, i in zip(groups, ids)], "g string, id bigint")
-    got = mo.ordered_cutoffs(df.repartition(5), "g", "id", 0.5, max_rank_rows=cap, pivots=4)
-    for g in "abc":
-        s = sorted(int(i) for gg, i in zip(groups, ids) if gg == g)
+    far = [("far", i) for i in (-2**63, -5, 7, 2**63 - 1)]
+    data = [(g, int(i)) for g, i in zip(groups, ids)] + far + [("one", 3), (None, 1), (None, 2)]
+    df = spark.createDataFrame(data, "g string, id bigint")
+    got = {r["g"]: r["last"] for r in mo.ordered_cutoffs(df.repartition(5), "g", "id", 0.5, bits).collect()}
+    assert got.keys() == {"a", "b", "c", "far", None}
+    for g in got:
+        s = sorted(i for gg, i in data if gg == g)
         assert got[g] == s[len(s) // 2 - 1]
+    assert mo.ordered_cutoffs(df.where("false"), "g", "id").isEmpty()
 
 
 def _regression_data(spark, seed=0, n=400):

@@ -1,4 +1,4 @@
-"""Operators on stored feature maps: validation, pooling, joining, normalising, scoring.
+"""Operators on stored feature maps: validation, pooling, joining, normalising, top classes.
 
 Feature maps are ``(map_id, image_id, extractor, tensor)``, channels-last:
 cell (y, x, c) at position ``(y * width + x) * channels + c``.  A map is
@@ -8,13 +8,10 @@ values.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.images import cell_count, readable
-from tessera.sources.weights import assemble, collect_layers, parameter_counts
 
 # Shapes (height, width, channels) each stored extractor produces.
 EXTRACTOR_SHAPES = {
@@ -147,122 +144,6 @@ def normalize(maps: DataFrame, gamma: float = 1.0, beta: float = 0.0, eps: float
             .select("map_id", t.withField("data", F.transform(t["data"], value)).alias("tensor")))
 
 
-# --- scoring with stored dense heads --------------------------------------------------
-
-def _dense_forward(x: np.ndarray, layers: list[dict]) -> np.ndarray:
-    h = x
-    for layer in layers:
-        h = h @ layer["kernel"] + layer["bias"]
-        act = layer["activation"]
-        if act == "relu":
-            h = np.maximum(h, 0.0)
-        elif act == "sigmoid":
-            h = 1.0 / (1.0 + np.exp(-h))
-        elif act == "softmax":
-            h = np.exp(h - h.max(axis=1, keepdims=True))
-            h = h / h.sum(axis=1, keepdims=True)
-        elif act != "linear":
-            raise ValueError(f"unknown activation {act!r}")
-    return h
-
-
-def score_heads(maps: DataFrame, weights: DataFrame, heads: dict[str, str] = HEAD_FOR_EXTRACTOR,
-                batch_rows: int = 1024, broadcast_limit: int = 50_000_000) -> DataFrame:
-    """(map_id, model, probability): stored maps rescored by stored dense heads.
-
-    Heads whose declared size is at most ``broadcast_limit`` values are
-    collected once and broadcast; each task multiplies whole Arrow batches of
-    flattened maps.  Larger heads never pass through the driver: the product
-    is computed as a join of map values with kernel entries and an
-    aggregation per output unit (:func:`score_heads_by_join`).
-    """
-    spark = maps.sparkSession
-    names = sorted(set(heads.values()))
-    declared = (parameter_counts(weights.where(F.col("model").isin(names)))
-                .agg(F.sum("parameters")).first()[0] or 0)
-    head_of = F.create_map(*[x for e, m in heads.items() for x in (F.lit(e), F.lit(m))])
-    rows = (readable_maps(maps).where(F.col("extractor").isin(list(heads)))
-            .select("map_id", F.element_at(head_of, F.col("extractor")).alias("model"),
-                    F.col("tensor.data").alias("x")))
-    if declared > broadcast_limit:
-        if maps.isStreaming:
-            raise ValueError(f"heads of {declared} values exceed the broadcast limit of "
-                             f"{broadcast_limit}; score the stored maps in batch, where the "
-                             "product runs as a distributed join")
-        return score_heads_by_join(rows, weights.where(F.col("model").isin(names)))
-    layers = collect_layers(weights, names, max_values=broadcast_limit)
-    bc = spark.sparkContext.broadcast(layers)
-
-    def run(batches):
-        models = bc.value
-        for pdf in batches:
-            out = []
-            for model, part in pdf.groupby("model"):
-                for start in range(0, len(part), batch_rows):
-                    chunk = part.iloc[start:start + batch_rows]
-                    x = np.stack(chunk["x"].to_numpy()).astype(np.float64)
-                    p = _dense_forward(x, models[model])
-                    out.append(pd.DataFrame({"map_id": chunk["map_id"].to_numpy(),
-                                             "model": model, "probability": list(p)}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    return rows.mapInPandas(run, "map_id long, model string, probability array<double>")
-
-
-def score_heads_by_join(rows: DataFrame, weights: DataFrame) -> DataFrame:
-    """Dense heads as distributed matrix products, for heads too large to broadcast.
-
-    ``rows`` holds (map_id, model, x).  Each layer joins the (map_id, i, v)
-    values with the kernel entries (model, i, j, w) on (model, i) and sums
-    v * w per (map_id, j); the bias and activation follow.  The last layer's
-    outputs are gathered per map in unit order.
-    """
-    params = assemble(weights)
-    layer_rows = (params.select("model", "layer_index", "activation").distinct()
-                  .orderBy("model", "layer_index").collect())
-    depth = {}
-    for r in layer_rows:
-        depth.setdefault(r["model"], []).append((r["layer_index"], r["activation"]))
-    acts = {tuple(a for _, a in v) for v in depth.values()}
-    if len(acts) != 1:
-        raise ValueError("heads scored together must share their layer activations")
-    activations = acts.pop()
-    kern = params.where(F.col("param") == "kernel").select(
-        "model", "layer_index", F.get("shape", 1).alias("k"),
-        F.posexplode("values").alias("pos", "w"))
-    kern = kern.select("model", "layer_index", (F.col("pos") / F.col("k")).cast("int").alias("i"),
-                       (F.col("pos") % F.col("k")).cast("int").alias("j"), "w")
-    bias = params.where(F.col("param") == "bias").select(
-        "model", "layer_index", F.posexplode("values").alias("j", "b"))
-    values = rows.select("map_id", "model", F.posexplode("x").alias("i", "v")).select(
-        "map_id", "model", "i", F.col("v").cast("double").alias("v"))
-    for li, act in enumerate(activations):
-        k = kern.where(F.col("layer_index") == li).drop("layer_index")
-        b = bias.where(F.col("layer_index") == li).drop("layer_index")
-        z = (values.join(k, ["model", "i"]).groupBy("map_id", "model", "j")
-             .agg(F.sum(F.col("v") * F.col("w")).alias("z"))
-             .join(b, ["model", "j"]).select("map_id", "model", "j", (F.col("z") + F.col("b")).alias("z")))
-        if act == "relu":
-            z = z.withColumn("z", F.greatest(F.col("z"), F.lit(0.0)))
-        elif act == "sigmoid":
-            z = z.withColumn("z", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z"))))
-        elif act not in ("linear", "softmax"):
-            raise ValueError(f"unknown activation {act!r}")
-        values = z.select("map_id", "model", F.col("j").alias("i"), F.col("z").alias("v"))
-    out = values.groupBy("map_id", "model").agg(
-        F.array_sort(F.collect_list(F.struct("i", "v"))).alias("units"))
-    z = F.transform("units", lambda u: u["v"])
-    prob = _softmax_column(z) if activations[-1] == "softmax" else z
-    return out.select("map_id", "model", prob.alias("probability"))
-
-
-def _softmax_column(z: Column) -> Column:
-    m = F.array_max(z)
-    e = F.transform(z, lambda v: F.exp(v - m))
-    return F.transform(e, lambda v: v / F.aggregate(e, F.lit(0.0), lambda a, b: a + b))
-
-
 def top_classes(scored: DataFrame, class_names: DataFrame, k: int = 5,
                 key: str = "map_id") -> DataFrame:
     """(key, rank, class_id, name, probability): the k most probable classes per row.

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import dense_heads
 from tessera.operators import features as fo
 from tessera.operators import images as io
 from tessera.operators import inference
@@ -90,7 +91,7 @@ def map_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def head_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = read_weights(spark, table_path(tables_dir, "model_weights"))
-    return fo.score_heads(_maps(spark, tables_dir), weights)
+    return dense_heads.score_heads(_maps(spark, tables_dir), weights)
 
 
 def head_top_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

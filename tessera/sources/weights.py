@@ -100,32 +100,6 @@ def dense_layers(weights: DataFrame) -> DataFrame:
     return kern.join(bias, ["model", "layer_index"])
 
 
-# --- driver-side model description (model-sized, never data-sized) --------------------
-
-def collect_layers(weights: DataFrame, models: list[str] | None = None,
-                   max_values: int = 50_000_000) -> dict[str, list[dict]]:
-    """Parameters of small models as NumPy arrays, for broadcasting to tasks.
-
-    The declared sizes are summed first and the collection is refused above
-    ``max_values`` values, so only a bounded amount of data reaches the driver.
-    """
-    if models is not None:
-        weights = weights.where(F.col("model").isin(models))
-    declared = parameter_counts(weights).agg(F.sum("parameters")).first()[0] or 0
-    if declared > max_values:
-        raise ValueError(f"{declared} parameters exceed the broadcast limit of {max_values}")
-    out: dict[str, list[dict]] = {}
-    rows = assemble(weights).orderBy("model", "layer_index", "param").collect()
-    for r in rows:
-        layers = out.setdefault(r["model"], [])
-        if not layers or layers[-1]["index"] != r["layer_index"]:
-            layers.append({"index": r["layer_index"], "layer": r["layer"],
-                           "activation": r["activation"]})
-        arr = np.asarray(r["values"], dtype=np.float64)
-        layers[-1][r["param"]] = arr.reshape(tuple(r["shape"]))
-    return out
-
-
 def layers_to_table(spark: SparkSession, model: str, layers: list[dict]) -> DataFrame:
     """A weight table for a model given as layers with NumPy ``kernel`` and ``bias``."""
     rows = []

@@ -1,18 +1,19 @@
 """Picture checks and head scores as pictures and feature maps arrive.
 
 Both streams are stateless per row: each picture (or map) is judged once, on
-arrival, independently of the others.  Results go to a file sink whose
-commit log lives next to the checkpoint, so a restart neither loses nor
-repeats a row.
+arrival, independently of the others.  Picture checks go to a file sink, whose
+commit log hides partial output.  Scores of maps are written batch by batch, each
+batch to its own folder, which is replaced if the batch is repeated after a stop.
+Either way a restart neither loses nor repeats a row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tessera.operators.features import score_heads
+from tessera.operators.dense_heads import score_heads
 from tessera.operators.images import shape_check
 
 TENSOR = T.StructType([
@@ -33,10 +34,9 @@ FEATURE_MAPS_SCHEMA = T.StructType([
 ])
 
 
-def _start(df: DataFrame, checkpoint: str, sink: str, available_now: bool,
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", sink))
+    writer = writer.outputMode("append").option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -49,7 +49,8 @@ def start_shape_checks(spark: SparkSession, source: str, checkpoint: str, sink:
                        processing_time: str | None = None) -> StreamingQuery:
     pictures = (spark.readStream.schema(IMAGES_SCHEMA)
                 .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
-    return _start(shape_check(pictures), checkpoint, sink, available_now, processing_time)
+    writer = shape_check(pictures).writeStream.format("parquet").option("path", sink)
+    return _start(writer, checkpoint, available_now, processing_time)
 
 
 def start_head_scores(spark: SparkSession, source: str, weights: DataFrame, checkpoint: str,
@@ -58,7 +59,11 @@ def start_head_scores(spark: SparkSession, source: str, weights: DataFrame, chec
     """Score arriving feature maps; the heads are read once from ``weights``."""
     maps = (spark.readStream.schema(FEATURE_MAPS_SCHEMA)
             .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
-    return _start(score_heads(maps, weights), checkpoint, sink, available_now, processing_time)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        score_heads(batch, weights).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    return _start(maps.writeStream.foreachBatch(score), checkpoint, available_now, processing_time)
 
 
 def finish(query: StreamingQuery) -> None:
@@ -68,5 +73,5 @@ def finish(query: StreamingQuery) -> None:
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """Rows committed by a file sink (its commit log hides partial output)."""
-    return spark.read.parquet(sink)
+    """All rows that a stream of this module has written to ``sink``."""
+    return spark.read.parquet(sink).drop("batch")

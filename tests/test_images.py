@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from support import rows
+from tessera.operators import dense_heads
 from tessera.operators import features as fo
 from tessera.operators import images as io
 from tessera.operators import inference
@@ -120,17 +121,13 @@ def test_score_heads_and_top_classes(spark):
     x = rng.uniform(size=(3, 4)).astype(np.float32)
     maps = spark.createDataFrame([(i, i, "ext_t", (1, 2, 2, x[i].tolist())) for i in range(3)],
                                  f"map_id bigint, image_id bigint, extractor string, tensor {TENSOR}")
-    scored = fo.score_heads(maps, weights, {"ext_t": "head_t"})
+    scored = dense_heads.score_heads(maps, weights, {"ext_t": "head_t"})
     got = {r["map_id"]: r["probability"] for r in scored.collect()}
     h = np.maximum(x.astype(np.float64) @ k1 + b1, 0) @ k2 + b2
     p = np.exp(h - h.max(1, keepdims=True))
     p /= p.sum(1, keepdims=True)
     for i in range(3):
         assert got[i] == pytest.approx(p[i].tolist(), rel=1e-9)
-    joined = fo.score_heads(maps, weights, {"ext_t": "head_t"}, broadcast_limit=10)
-    by_join = {r["map_id"]: r["probability"] for r in joined.collect()}
-    for i in range(3):
-        assert by_join[i] == pytest.approx(p[i].tolist(), rel=1e-9)
     names = spark.createDataFrame([(i, f"c{i}") for i in range(5)], "class_id int, name string")
     tied = spark.createDataFrame([(1, [0.1, 0.3, 0.3, 0.2, 0.1])], "map_id bigint, probability array<double>")
     assert rows(fo.top_classes(tied, names, 3), "rank", "class_id") == [(1, 1), (2, 2), (3, 3)]

@@ -10,7 +10,7 @@ nothing but the layers' names and shapes reaches the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,10 +33,18 @@ ACTIVATIONS = {
 }
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once a row however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _softmax(z: Column) -> Column:
-    powers = F.transform(z, lambda v: F.exp(v - F.array_max(z)))
-    total = F.aggregate(powers, F.lit(0.0), lambda a, b: a + b)
-    return F.transform(powers, lambda v: v / total)
+    def shares(powers: Column) -> Column:
+        return _once(F.aggregate(powers, F.lit(0.0), lambda a, b: a + b),
+                     lambda total: F.transform(powers, lambda v: v / total))
+
+    return _once(z, lambda z: _once(F.array_max(z), lambda top: _once(
+        F.transform(z, lambda v: F.exp(v - top)), shares)))
 
 
 def kernel_tiles(weights: DataFrame) -> DataFrame:

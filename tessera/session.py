@@ -86,3 +86,33 @@ def is_inside(spark: SparkSession, child: str, parent: str) -> bool:
     """Whether ``child`` equals or lies below ``parent``."""
     c, p = qualified(spark, child), qualified(spark, parent)
     return c == p or c.startswith(p + "/")
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that readers find either all of ``text`` or what was there before."""
+    folder, name = path.rsplit("/", 1)
+    fs, target = hadoop_fs(spark, path)
+    _, part = hadoop_fs(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    out = fs.create(part, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    rename = getattr(spark.sparkContext._jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = spark.sparkContext._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(part), fs.makeQualified(target), options)
+
+
+def read_text_file(spark: SparkSession, path: str, missing: str | None = None) -> str:
+    """The text of a small file, or ``missing``, if given, where there is no such file."""
+    fs, hpath = hadoop_fs(spark, path)
+    if missing is not None and not fs.exists(hpath):
+        return missing
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -5,9 +5,10 @@ files land in a folder.  Late files count like any other: no watermark drops
 them.  A line delivered twice, in one micro-batch or across micro-batches,
 counts once (streaming de-duplication on (file_path, line_no), its state kept
 in the checkpoint).  Counts per (doc_id, term) are a streaming aggregation in
-update mode; every micro-batch writes its changed counts to its own folder of
-the count table, replacing that folder if the batch is replayed after a
-failure, so the table is exactly-once.
+update mode; every micro-batch adds its changed counts to a
+:class:`~tessera.streaming.count_store.CountStore`, taking its own place if it is
+replayed after a failure, so the counts are exactly-once.  The store merges old
+batches, so that reading costs the same however many have arrived.
 
 Every line also adds one row with a null term for its document, so the count
 table knows each document even when its lines hold no token; TF-IDF needs
@@ -25,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.text import document_id, file_name, is_hidden, tokenize
 from tessera.operators.text import tfidf_weights
 from tessera.sources.corpus import CORPUS_LINES_SCHEMA
+from tessera.streaming.count_store import CountStore
 
 
 def line_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
@@ -42,11 +44,8 @@ def streaming_counts(lines: DataFrame) -> DataFrame:
             .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n")))
 
 
-def _upsert(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("doc_id", "term", "n").write.mode("overwrite")
-         .parquet(f"{sink}/batch={batch_id}"))
-    return write
+def _store(spark: SparkSession, sink: str | CountStore) -> CountStore:
+    return sink if isinstance(sink, CountStore) else CountStore(spark, sink)
 
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -77,14 +76,14 @@ def start_with_state_partitions(writer, spark: SparkSession, partitions: int | N
                 spark.conf.set(k, v)
 
 
-def start_term_counts(spark: SparkSession, source: str, checkpoint: str, sink: str,
+def start_term_counts(spark: SparkSession, source: str, checkpoint: str, sink: str | CountStore,
                       files_per_trigger: int = 1, available_now: bool = True,
                       processing_time: str | None = None,
                       state_partitions: int | None = None) -> StreamingQuery:
-    """Start the counting stream from ``source`` into the count table at ``sink``."""
+    """Start the counting stream from ``source`` into the count store ``sink`` (or the one in that folder)."""
     writer = (streaming_counts(line_stream(spark, source, files_per_trigger)).writeStream
               .outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_upsert(sink)))
+              .foreachBatch(_store(spark, sink).add))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -92,18 +91,22 @@ def start_term_counts(spark: SparkSession, source: str, checkpoint: str, sink: s
     return start_with_state_partitions(writer, spark, state_partitions)
 
 
-def current_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Latest count of every (doc_id, term), document markers included."""
-    rows = spark.read.parquet(sink)
-    return rows.groupBy("doc_id", "term").agg(F.max_by("n", "batch").alias("n"))
+def current_counts(spark: SparkSession, sink: str | CountStore) -> DataFrame:
+    """Latest count of every (doc_id, term), document markers included.
+
+    Run it before the stream merges these batches; ``CountStore.open`` gives a
+    reader that keeps its batches for as long as it needs them.
+    """
+    with _store(spark, sink).open() as reader:
+        return reader.counts()
 
 
-def current_term_counts(spark: SparkSession, sink: str) -> DataFrame:
+def current_term_counts(spark: SparkSession, sink: str | CountStore) -> DataFrame:
     """(doc_id, term, n) as of the last completed micro-batch."""
     return current_counts(spark, sink).where(F.col("term").isNotNull())
 
 
-def current_tfidf(spark: SparkSession, sink: str) -> DataFrame:
+def current_tfidf(spark: SparkSession, sink: str | CountStore) -> DataFrame:
     """(doc_id, term, tfidf) from the current counts, counting every known document."""
     counts = current_counts(spark, sink)
     n_docs = counts.select(F.count_distinct("doc_id")).scalar()
@@ -111,7 +114,7 @@ def current_tfidf(spark: SparkSession, sink: str) -> DataFrame:
     return tfidf_weights(terms, n_docs, "distinct")
 
 
-def run_term_counts(spark: SparkSession, source: str, checkpoint: str, sink: str,
+def run_term_counts(spark: SparkSession, source: str, checkpoint: str, sink: str | CountStore,
                     files_per_trigger: int = 1) -> None:
     """Process every file available now, then stop."""
     query = start_term_counts(spark, source, checkpoint, sink, files_per_trigger)

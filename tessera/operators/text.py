@@ -7,9 +7,10 @@ rows), as produced by :func:`tessera.sources.corpus.readable_lines`.
 Plan shape.  Term counts aggregate on (doc_id, term) with a map-side partial
 aggregate, so a common term or a very large document never lands whole in one
 task.  Per-document and per-term totals are aggregates joined back, not
-windows: adaptive execution broadcasts them when small and splits a skewed
-join partition when a document or term is hot, whereas a window would send a
-hot key to a single task.  The corpus size is a scalar subquery.
+windows.  Spark broadcasts them while they are small; otherwise the rows of each
+document or term are joined in up to ``SHARES`` separate shares, so a hot one is
+spread over tasks (see :func:`with_group_total`).  The corpus size is a scalar
+subquery.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from tessera.functions.text import float32, tokenize
 
 DENOMINATORS = ("distinct", "tokens")
 
+SHARES = 16
+
 
 def tokens(corpus: DataFrame) -> DataFrame:
     """(doc_id, term): one row per token occurrence."""
@@ -54,20 +57,42 @@ def rows_of(n: Column) -> Column:
     return F.count_if(n >= 1)
 
 
+def _size(denominator: str) -> Column:
+    if denominator == "distinct":
+        return rows_of(F.col("n")).cast("long")
+    if denominator == "tokens":
+        return F.sum("n").cast("long")
+    raise ValueError(f"denominator must be one of {DENOMINATORS}, got {denominator!r}")
+
+
 def document_sizes(counts: DataFrame, denominator: str = "distinct") -> DataFrame:
     """(doc_id, doc_size): distinct terms ("distinct") or tokens ("tokens") per document."""
-    if denominator == "distinct":
-        size = rows_of(F.col("n"))
-    elif denominator == "tokens":
-        size = F.sum("n")
-    else:
-        raise ValueError(f"denominator must be one of {DENOMINATORS}, got {denominator!r}")
-    return counts.groupBy("doc_id").agg(size.cast("long").alias("doc_size"))
+    return counts.groupBy("doc_id").agg(_size(denominator).alias("doc_size"))
+
+
+def with_group_total(rows: DataFrame, counts: DataFrame, key: str, member: str, name: str,
+                     total: Column) -> DataFrame:
+    """``rows`` with ``name``: the aggregate ``total`` over the rows of ``counts`` of equal ``key``.
+
+    A key's rows are dealt to ``SHARES`` shares by a hash of ``member``, and the join
+    is on key and share, so no task gets all rows of a hot key.  The aggregate notes
+    the shares in which a key occurs as bits of one number, and its total is repeated
+    for those alone: a rare key's total isn't copied.  Every (key, member) of
+    ``rows`` must occur in ``counts``.
+    """
+    share = F.pmod(F.xxhash64(member), F.lit(SHARES)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1), share)
+    totals = counts.groupBy(key).agg(total.alias(name), F.bit_or(bit).alias("_shares"))
+    held = F.filter(F.sequence(F.lit(0), F.lit(SHARES - 1)),
+                    lambda s: F.call_function("shiftright", F.col("_shares"), s) % 2 == 1)
+    return (rows.withColumn("_share", share)
+            .join(totals.select(key, name, F.explode(held).alias("_share")), [key, "_share"])
+            .drop("_share"))
 
 
 def term_frequencies(counts: DataFrame, denominator: str = "distinct") -> DataFrame:
     """(doc_id, term, n, doc_size).  The ratio n / doc_size is left to the caller."""
-    return counts.join(document_sizes(counts, denominator), "doc_id").select(
+    return with_group_total(counts, counts, "doc_id", "term", "doc_size", _size(denominator)).select(
         "doc_id", "term", "n", "doc_size")
 
 
@@ -77,9 +102,13 @@ def document_frequencies(counts: DataFrame, n_docs: Column | int) -> DataFrame:
     ``counts`` holds one row per document and term, so counting rows counts
     documents without a DISTINCT.
     """
-    n_docs = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
     df = counts.groupBy("term").agg(rows_of(F.col("n")).alias("df"))
-    return df.select("term", "df", F.log10(n_docs.cast("double") / F.col("df")).alias("idf"))
+    return df.select("term", "df", _idf(n_docs).alias("idf"))
+
+
+def _idf(n_docs: Column | int) -> Column:
+    n_docs = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
+    return F.log10(n_docs.cast("double") / F.col("df"))
 
 
 def tfidf_weights(counts: DataFrame, n_docs: Column | int,
@@ -90,11 +119,10 @@ def tfidf_weights(counts: DataFrame, n_docs: Column | int,
     counts and keep ``n`` in their inputs, so the three branches share one
     computation of the counts (Spark reuses its shuffle output).
     """
-    freqs = term_frequencies(counts, denominator)
-    dfs = document_frequencies(counts, n_docs)
-    return freqs.join(dfs, "term").select(
-        "doc_id", "term",
-        (F.col("n") / F.col("doc_size") * F.col("idf")).alias("tfidf"))
+    freqs = with_group_total(term_frequencies(counts, denominator), counts, "term", "doc_id", "df",
+                             rows_of(F.col("n")))
+    return freqs.select("doc_id", "term",
+                        (F.col("n") / F.col("doc_size") * _idf(n_docs)).alias("tfidf"))
 
 
 def tfidf(corpus: DataFrame, denominator: str = "distinct", n_docs: Column | int | None = None) -> DataFrame:
@@ -119,10 +147,11 @@ def tfidf_float32(freqs: DataFrame, n_docs: int = 4, counts: DataFrame | None =
     than a count, so terms in more than ``n_docs`` documents score below zero;
     they are kept.
     """
-    dfs = (freqs if counts is None else counts).groupBy("term").agg(rows_of(F.col("n")).alias("df"))
+    scored = with_group_total(freqs, freqs if counts is None else counts, "term", "doc_id", "df",
+                              rows_of(F.col("n")))
     tf = float32(F.col("n") / F.col("doc_size")).cast("double")
     idf = F.log10(float32(F.lit(float(n_docs)) / F.col("df")).cast("double"))
-    return freqs.join(dfs, "term").select("doc_id", "term", float32(tf * idf).alias("tfidf"))
+    return scored.select("doc_id", "term", float32(tf * idf).alias("tfidf"))
 
 
 def tfidf_compat(corpus: DataFrame, n_docs: int = 4) -> DataFrame:

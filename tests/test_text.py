@@ -169,6 +169,27 @@ def test_skewed_document_without_broadcasts(spark):
     assert got == want
 
 
+def test_a_hot_document_and_a_hot_term_are_joined_in_several_tasks(spark):
+    # A made-up corpus with one long document, and one word that all documents hold.
+    files = {f"/c/f{i}.txt": ["common"] for i in range(200)}
+    files["/c/hot.txt"] = [" ".join(f"w{j}" for j in range(200))]
+    counts = ops.term_counts(corpus(spark, files))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        task = F.spark_partition_id().alias("task")
+        sized = ops.term_frequencies(counts).select("doc_id", task).distinct()
+        assert sized.where("doc_id = 'hot'").count() == 4
+        weighted = ops.tfidf_weights(counts, 201).select("term", task).distinct()
+        assert weighted.where("term = 'common'").count() == 4
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+
+
 def test_text_file_names_keep_plus_signs_and_spaces(spark, workdir):
     import os
     os.makedirs(f"{workdir}/names")

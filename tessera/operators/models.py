@@ -205,6 +205,68 @@ def binary_metrics(scored: DataFrame, label: str = "label") -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.avg(loss).alias("log_loss"))
 
 
+def counts_by_probability(scored: DataFrame, label: str = "label", digits: int = 9) -> DataFrame:
+    """(dataset, split, p, ones, zeros, ones_from, zeros_from) per distinct rounded probability.
+
+    ``ones`` and ``zeros`` count the rows with that label and p; ``*_from`` count those
+    with p or more.  The running sums are taken in two steps, over about the square root
+    of all possible probabilities and then within each of these ranges, so no task
+    sorts a whole dataset.  NaN and null probabilities are left out.
+    """
+    group = ["dataset", "split"]
+    p = F.round("probability", digits)
+    y = F.col(label)
+    counts = (scored.where(~F.isnan("probability")).groupBy(*group, p.alias("p"))
+              .agg(F.count_if(y == 1).alias("ones"), F.count_if(y == 0).alias("zeros"))
+              .withColumn("_range", F.floor(F.col("p") * 10 ** (digits // 2))))
+    higher = Window.partitionBy(*group).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy(*group, "_range").agg(F.sum("ones").alias("o"), F.sum("zeros").alias("z"))
+    before = ranges.select(*group, "_range", F.coalesce(F.sum("o").over(higher), F.lit(0)).alias("_ones"),
+                           F.coalesce(F.sum("z").over(higher), F.lit(0)).alias("_zeros"))
+    within = (Window.partitionBy(*group, "_range").orderBy(F.desc("p"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return counts.join(before, [*group, "_range"]).select(
+        *group, "p", "ones", "zeros", (F.col("_ones") + F.sum("ones").over(within)).alias("ones_from"),
+        (F.col("_zeros") + F.sum("zeros").over(within)).alias("zeros_from"))
+
+
+def decision_thresholds(scored: DataFrame, label: str = "label") -> DataFrame:
+    """Choose each dataset's threshold on its training rows and test it on the others.
+
+    Returns (dataset, threshold, true_positives, false_positives, false_negatives,
+    true_negatives, auc).  A row is decided 1 if its rounded probability reaches the
+    threshold: the training probability with the largest difference between the
+    shares of ones and of zeros decided 1, on ties the largest.  ``auc`` is the share
+    of pairs of a one and a zero in which the one has the higher probability, equal ones
+    counting half, or null without such pairs.  Datasets whose training rows lack a label
+    have no row.  Shares and pairs are compared and counted exactly.
+    """
+    def exact(c: str) -> Column:
+        return F.col(c).cast("decimal(18,0)")
+
+    counts = counts_by_probability(scored, label)
+    totals = counts.groupBy("dataset", "split").agg(F.sum("ones").alias("all_ones"),
+                                                    F.sum("zeros").alias("all_zeros"))
+    counts = counts.join(totals, ["dataset", "split"])
+    gain = exact("ones_from") * exact("all_zeros") - exact("zeros_from") * exact("all_ones")
+    chosen = (counts.where("split = 'train' AND all_ones > 0 AND all_zeros > 0").groupBy("dataset")
+              .agg(F.max(F.struct(gain.alias("gain"), "p"))["p"].alias("threshold")))
+    reached = F.col("p") >= F.col("threshold")
+
+    def total(c: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(c))), F.lit(0))
+
+    # Twice the number of pairs won: two for each zero below a one, one for each beside it.
+    won = F.sum(exact("ones") * (2 * (F.col("all_zeros") - F.col("zeros_from")) + F.col("zeros"))
+                .cast("decimal(19,0)"))
+    pairs = F.max(exact("all_ones") * exact("all_zeros"))
+    tested = counts.where("split = 'validation'").drop("split")
+    return chosen.join(tested, "dataset", "left").groupBy("dataset", "threshold").agg(
+        total("ones", reached).alias("true_positives"), total("zeros", reached).alias("false_positives"),
+        total("ones", ~reached).alias("false_negatives"), total("zeros", ~reached).alias("true_negatives"),
+        F.when(pairs > 0, won.cast("double") / (2 * pairs.cast("double"))).alias("auc"))
+
+
 def first_argmax(a: Column) -> Column:
     """0-based index of the first largest value."""
     return F.array_position(a, F.array_max(a)) - 1
@@ -290,6 +352,28 @@ p AS (SELECT *, least(greatest(CASE WHEN z >= 0 THEN 1.0 / (1.0 + exp(-z)) ELSE
 SELECT dataset, split, count(*)::BIGINT AS n_rows, avg(-(label * ln(p) + (1 - label) * ln(1 - p))) AS log_loss
 FROM p GROUP BY dataset, split"""
 
+DECISION_THRESHOLDS_SQL = BINARY_METRICS_SQL[:BINARY_METRICS_SQL.index("p AS (SELECT *, least")] + """
+p AS (SELECT dataset, split, label,
+             round(CASE WHEN z >= 0 THEN 1.0 / (1.0 + exp(-z)) ELSE exp(z) / (1.0 + exp(z)) END, 9) AS p
+      FROM z WHERE NOT isnan(z)),
+train AS (SELECT dataset, p, sum(label) OVER w AS ones, sum(1 - label) OVER w AS zeros,
+                 sum(label) OVER (PARTITION BY dataset) AS all_ones,
+                 sum(1 - label) OVER (PARTITION BY dataset) AS all_zeros
+          FROM p WHERE split = 'train' WINDOW w AS (PARTITION BY dataset ORDER BY p DESC RANGE UNBOUNDED PRECEDING)),
+chosen AS (SELECT dataset, p AS threshold FROM train WHERE all_ones > 0 AND all_zeros > 0
+           QUALIFY row_number() OVER (PARTITION BY dataset
+                                      ORDER BY ones * all_zeros - zeros * all_ones DESC, p DESC) = 1),
+v AS (SELECT * FROM p WHERE split = 'validation'),
+pairs AS (SELECT a.dataset, avg(CASE WHEN a.p > b.p THEN 1.0 WHEN a.p = b.p THEN 0.5 ELSE 0.0 END) AS auc
+          FROM v a JOIN v b ON a.dataset = b.dataset AND a.label = 1 AND b.label = 0 GROUP BY a.dataset)
+SELECT c.dataset, any_value(threshold) AS threshold,
+       count(*) FILTER (p >= threshold AND label = 1)::BIGINT AS true_positives,
+       count(*) FILTER (p >= threshold AND label = 0)::BIGINT AS false_positives,
+       count(*) FILTER (p < threshold AND label = 1)::BIGINT AS false_negatives,
+       count(*) FILTER (p < threshold AND label = 0)::BIGINT AS true_negatives, any_value(auc) AS auc
+FROM chosen c LEFT JOIN v ON v.dataset = c.dataset LEFT JOIN pairs ON pairs.dataset = c.dataset
+GROUP BY c.dataset"""
+
 MULTICLASS_METRICS_SQL = "WITH " + _usable_sql(
     "multilabel_samples",
     "labels IS NOT NULL AND len(labels) = classes AND NOT list_bool_or(list_transform(labels, lambda y: y IS NULL OR y NOT IN (0.0, 1.0)))"

@@ -69,6 +69,11 @@ def stored_binary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mo.binary_metrics(mo.logistic_predict(rows, _weights(spark, tables_dir)))
 
 
+def stored_model_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _split(spark, _samples(spark, tables_dir, "binary_samples"), "label", "binary")
+    return mo.decision_thresholds(mo.logistic_predict(rows, _weights(spark, tables_dir)))
+
+
 def stored_multiclass_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _split(spark, _samples(spark, tables_dir, "multilabel_samples"), "labels", "multihot")
     return mo.multiclass_metrics(mo.softmax_predict(rows, _weights(spark, tables_dir)))

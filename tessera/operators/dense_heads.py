@@ -11,6 +11,7 @@ nothing but the layers' names and shapes reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.operators.features import HEAD_FOR_EXTRACTOR, readable_maps
+from tessera.session import scratch_path
 from tessera.sources.weights import PARAM_KEY, parameter_check
 
 TILE = 512  # rows and columns of a kernel tile, and maps in a block: at most 2 MB each
@@ -119,6 +121,28 @@ def _described_layers(weights: DataFrame) -> list[dict[str, tuple[str, int]]]:
             for i in sorted({r["layer_index"] for r in found})]
 
 
+@dataclass(frozen=True)
+class DenseHeads:
+    """Heads ready to score any number of tables or stream batches; see :func:`prepare_heads`."""
+
+    models: dict[str, str]
+    layers: list[dict[str, tuple[str, int]]]
+    tiles: DataFrame
+
+
+def prepare_heads(weights: DataFrame, heads: dict[str, str] = HEAD_FOR_EXTRACTOR) -> DenseHeads:
+    """Check the heads that ``heads`` names for each extractor, and store their kernels as tiles.
+
+    The tiles are written once below the session's checkpoint folder, so that every
+    layer and every batch reads them as they are.
+    """
+    weights = weights.where(F.col("model").isin(sorted(set(heads.values()))))
+    layers = _described_layers(weights)
+    path = scratch_path(weights.sparkSession, "kernel_tiles")
+    kernel_tiles(weights).write.parquet(path)
+    return DenseHeads(heads, layers, weights.sparkSession.read.parquet(path))
+
+
 def score_heads(maps: DataFrame, weights: DataFrame,
                 heads: dict[str, str] = HEAD_FOR_EXTRACTOR) -> DataFrame:
     """(map_id, model, probability): stored maps rescored by stored dense heads.
@@ -126,23 +150,24 @@ def score_heads(maps: DataFrame, weights: DataFrame,
     ``heads`` names the model for each extractor's maps.  Models may differ in
     depth and activations.  Unreadable maps and other extractors' maps are left out;
     a null among a map's values makes its probabilities NaN.  ``map_id`` is unique.
-    To score a stream, apply this to each of its batches
-    (:func:`tessera.streaming.image_stream.start_head_scores`).
     """
-    weights = weights.where(F.col("model").isin(sorted(set(heads.values()))))
-    tiles = kernel_tiles(weights)
-    head_of = F.create_map(*[F.lit(v) for pair in heads.items() for v in pair])
-    x = (readable_maps(maps).where(F.col("extractor").isin(list(heads)))
+    return score_maps(maps, prepare_heads(weights, heads))
+
+
+def score_maps(maps: DataFrame, heads: DenseHeads) -> DataFrame:
+    """As :func:`score_heads`, with heads that are already prepared."""
+    head_of = F.create_map(*[F.lit(v) for pair in heads.models.items() for v in pair])
+    x = (readable_maps(maps).where(F.col("extractor").isin(list(heads.models)))
          .select("map_id", F.element_at(head_of, F.col("extractor")).alias("model"),
                  F.col("tensor.data").cast("array<double>").alias("x")))
     finished = []
-    for index, layer in enumerate(_described_layers(weights)):
+    for index, layer in enumerate(heads.layers):
         if index:
             finished.append(x.where(~F.col("model").isin(list(layer))))
         blocks = (x.where(F.col("model").isin(list(layer)))
                   .mapInPandas(_pack({m: d for m, (_, d) in layer.items()}),
                                "model string, band long, ids array<long>, x array<double>"))
-        parts = (blocks.join(tiles.where(F.col("layer_index") == index), ["model", "band"])
+        parts = (blocks.join(heads.tiles.where(F.col("layer_index") == index), ["model", "band"])
                  .select("model", "panel", "ids", "x", "tile")
                  .mapInPandas(_multiply, "map_id long, model string, panel long, part array<double>"))
         # One shuffle by map serves both the sums over bands and the joining of panels.

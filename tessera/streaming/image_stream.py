@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tessera.operators.dense_heads import score_heads
+from tessera.operators.dense_heads import prepare_heads, score_maps
+from tessera.operators.features import HEAD_FOR_EXTRACTOR
 from tessera.operators.images import shape_check
 
 TENSOR = T.StructType([
@@ -55,13 +56,16 @@ def start_shape_checks(spark: SparkSession, source: str, checkpoint: str, sink:
 
 def start_head_scores(spark: SparkSession, source: str, weights: DataFrame, checkpoint: str,
                       sink: str, files_per_trigger: int = 1, available_now: bool = True,
-                      processing_time: str | None = None) -> StreamingQuery:
+                      processing_time: str | None = None,
+                      heads: dict[str, str] = HEAD_FOR_EXTRACTOR) -> StreamingQuery:
     """Score arriving feature maps; the heads are read once from ``weights``."""
     maps = (spark.readStream.schema(FEATURE_MAPS_SCHEMA)
             .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
 
+    prepared = prepare_heads(weights, heads)
+
     def score(batch: DataFrame, batch_id: int) -> None:
-        score_heads(batch, weights).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        score_maps(batch, prepared).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     return _start(maps.writeStream.foreachBatch(score), checkpoint, available_now, processing_time)
 

@@ -74,13 +74,13 @@ def test_maps_and_heads_that_do_not_fit(spark, scored_by_numpy):
     assert dense_heads.score_heads(maps.limit(0), weights, HEADS).count() == 0
 
 
-def test_stream_scores_each_map_once_over_a_restart(spark, scored_by_numpy, workdir, monkeypatch):
+def test_stream_scores_each_map_once_over_a_restart(spark, scored_by_numpy, workdir):
     maps, weights, want = scored_by_numpy
-    monkeypatch.setattr(image_stream, "score_heads", lambda m, w: dense_heads.score_heads(m, w, HEADS))
     for part in range(2):
         maps.where(f"map_id % 2 = {part}").coalesce(1).write.parquet(f"{workdir}/in/arrival={part}")
         image_stream.finish(image_stream.start_head_scores(
-            spark, f"{workdir}/in/*", weights, f"{workdir}/checkpoint", f"{workdir}/scores"))
+            spark, f"{workdir}/in/*", weights, f"{workdir}/checkpoint", f"{workdir}/scores",
+            heads=HEADS))
     scores = image_stream.read_sink(spark, f"{workdir}/scores")
     assert scores.count() == len(want)
     check(scores, want)

@@ -23,7 +23,7 @@ from tessera.functions.text import float32, tokenize
 
 DENOMINATORS = ("distinct", "tokens")
 
-SHARES = 16
+SHARES = 16  # a power of two
 
 
 def tokens(corpus: DataFrame) -> DataFrame:
@@ -80,7 +80,8 @@ def with_group_total(rows: DataFrame, counts: DataFrame, key: str, member: str,
     for those alone: a rare key's total isn't copied.  Every (key, member) of
     ``rows`` must occur in ``counts``.
     """
-    share = F.pmod(F.xxhash64(member), F.lit(SHARES)).cast("int")
+    # Never null, so Spark adds no null filter to one branch and they still share the counts' shuffle.
+    share = F.xxhash64(member).bitwiseAND(F.lit(SHARES - 1)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1), share)
     totals = counts.groupBy(key).agg(total.alias(name), F.bit_or(bit).alias("_shares"))
     held = F.filter(F.sequence(F.lit(0), F.lit(SHARES - 1)),
@@ -103,12 +104,12 @@ def document_frequencies(counts: DataFrame, n_docs: Column | int) -> DataFrame:
     documents without a DISTINCT.
     """
     df = counts.groupBy("term").agg(rows_of(F.col("n")).alias("df"))
-    return df.select("term", "df", _idf(n_docs).alias("idf"))
+    return df.select("term", "df", _idf(n_docs, F.col("df")).alias("idf"))
 
 
-def _idf(n_docs: Column | int) -> Column:
+def _idf(n_docs: Column | int, df: Column) -> Column:
     n_docs = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
-    return F.log10(n_docs.cast("double") / F.col("df"))
+    return F.log10(n_docs.cast("double") / df)
 
 
 def tfidf_weights(counts: DataFrame, n_docs: Column | int,
@@ -119,10 +120,10 @@ def tfidf_weights(counts: DataFrame, n_docs: Column | int,
     counts and keep ``n`` in their inputs, so the three branches share one
     computation of the counts (Spark reuses its shuffle output).
     """
-    freqs = with_group_total(term_frequencies(counts, denominator), counts, "term", "doc_id", "df",
-                             rows_of(F.col("n")))
+    freqs = with_group_total(term_frequencies(counts, denominator), counts, "term", "doc_id", "idf",
+                             _idf(n_docs, rows_of(F.col("n"))))
     return freqs.select("doc_id", "term",
-                        (F.col("n") / F.col("doc_size") * _idf(n_docs)).alias("tfidf"))
+                        (F.col("n") / F.col("doc_size") * F.col("idf")).alias("tfidf"))
 
 
 def tfidf(corpus: DataFrame, denominator: str = "distinct", n_docs: Column | int | None = None) -> DataFrame:

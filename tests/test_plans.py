@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -29,7 +30,7 @@ def final_plan(df) -> str:
                                    lambda c: ops.tfidf_compat(c)])
 def test_corpus_is_tokenized_once(spark, build):
     plan = final_plan(build(src.readable_lines(corpus_lines(spark, FILES))))
-    assert plan.count("Generate explode") == 1
+    assert len(re.findall(r"Generate explode\(.*\[term#\d+\]", plan)) == 1
     for op in ("SortAggregate", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert op not in plan
 

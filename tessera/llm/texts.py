@@ -8,10 +8,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tessera.session import scratch_path
+from tessera.session import store as store
 
 BATCH_BYTES = 16_000_000
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -19,17 +19,6 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 _BREAK = re.compile(r" (?<=\S )(?=\S)")
 
 
-def store(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` below the checkpoint folder and return the stored rows.
-
-    Later steps then start from files that every executor can read, whatever
-    executor is lost meanwhile, and generated row numbers stay as they are.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def without_white_space(text: Column) -> Column:
     """``text`` (null: empty) without ASCII white space."""
     out = F.coalesce(text, F.lit(""))

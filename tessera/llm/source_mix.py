@@ -93,25 +93,46 @@ def _taken(repeat: Column) -> Column:
     return F.greatest(F.lit(0), F.least(F.col("size"), left))
 
 
+def in_training_order(reads: DataFrame) -> DataFrame:
+    """``reads`` sorted by ``moment``, then ``tie``, with their ``position`` (0, 1, ...) in the whole run.
+
+    Tasks sort one range of moments each; the sizes of the ranges before it give a range's first position.
+    """
+    keys = ("moment", "tie")
+    # The generated number holds the range in its upper bits and the place inside it in the lower 33.
+    ranges = reads.repartitionByRange(*keys).sortWithinPartitions(*keys, "row").withColumn("at", F.monotonically_increasing_id())
+    ranges = store(ranges.withColumn("range", F.shiftright("at", 33)), "source-mix-order")
+    ahead = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = ranges.groupBy("range").count().select("range", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("first"))
+    inside = F.col("at").bitwiseAND(F.lit(2**33 - 1))
+    return ranges.join(F.broadcast(firsts), "range").withColumn("position", F.col("first") + inside).drop("range", "first", "at")
+
+
 def mix_plan(docs: DataFrame, weights=rotating_weights, max_repeats: int = MAX_REPEATS, id_col: str = "doc_id",
              text_col: str = "text", source_col: str = "source") -> DataFrame:
     """What the mix takes from every document.
 
     Returns one row per input row: ``doc_id``, ``size`` (words), ``source_size``,
-    ``target`` (both of its source), ``taken`` (words, repeats counted) and
-    ``moments`` (the shares of the run at which it is read).  Each source gives its
+    ``target`` (both of its source), ``taken`` (words, repeats counted), ``moments``
+    (the shares of the run at which it is read) and ``positions`` (the places of these
+    reads in the order of all reads, from 0).  Each source gives its
     rounded target exactly; its last document may be cut short.  A null source is a
     source of its own, and a null text has no words.  ``weights`` adds ``weight`` and
     ``ramp`` (-1 to 1) to one row per source.
     """
     rows = store(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")),
                  "source-mix-sizes")
-    passes = F.sequence(F.lit(0), F.lit(max_repeats - 1))
-    reads = F.transform(F.filter(passes, lambda k: _taken(k) > 0),
-                        lambda k: training_moment(k * F.col("source_size") + F.col("before"), F.col("target"), F.col("ramp")))
+    # Ids may repeat, so every row gets a number of its own; storing keeps it.
+    placed = store(_placed(rows, weights, max_repeats).withColumn("row", F.monotonically_increasing_id()), "source-mix-places")
+    reads = placed.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1)))).where(_taken(F.col("repeat")) > 0)
+    moment = training_moment(F.col("repeat") * F.col("source_size") + F.col("before"), F.col("target"), F.col("ramp"))
+    order = in_training_order(reads.select("row", moment.alias("moment"), F.xxhash64("id", "repeat").alias("tie")))
+    read = order.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("position", "moment"))).alias("reads"))
     taken = sum((_taken(F.lit(k)) for k in range(max_repeats)), F.lit(0))
-    return _placed(rows, weights, max_repeats).select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", taken.cast("long").alias("taken"), reads.alias("moments"))
+    return placed.join(read, "row", "left").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", taken.cast("long").alias("taken"),
+        F.coalesce("reads.moment", F.array().cast("array<double>")).alias("moments"),
+        F.coalesce("reads.position", F.array().cast("array<bigint>")).alias("positions"))
 
 
 def mix_documents(docs: DataFrame, weights=rotating_weights, max_repeats: int = MAX_REPEATS, id_col: str = "doc_id",

@@ -215,3 +215,12 @@ def test_merge_deletes_terms_that_no_longer_occur(spark, workdir):
     docs = spark.createDataFrame([("a",), ("c",)], "doc_id string")
     jobs.merge_term_counts(spark, f"{workdir}/table", new, docs)
     assert rows(jobs.read_count_table(spark, f"{workdir}/table")) == [("a", "x", 3), ("b", "p", 1)]
+
+
+def test_stored_lines_are_compressed_and_keep_their_text(spark, workdir):
+    counts = spark.createDataFrame([(f"doc{i % 7}", f"term{i}\r", i + 1) for i in range(3000)], "doc_id string, term string, n long")
+    tl.write_lines(tl.count_line(counts), f"{workdir}/counts")
+    plain = sum(len(line) + 1 for (line,) in tl.count_line(counts).collect())
+    stored = sum(p.stat().st_size for p in Path(f"{workdir}/counts").glob("part-*"))
+    assert stored < plain / 2
+    assert rows(tl.parse_stored_counts(tl.read_lines(spark, f"{workdir}/counts"))) == rows(counts)

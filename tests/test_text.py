@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,3 +207,14 @@ def test_scanning_several_roots_unions_them(spark, workdir):
     corpus_lines(spark, {"/c/p1/c.txt": ["w"], "/c/p0/b.txt": ["z"]}).write.parquet(f"{workdir}/p1")
     got = rows(src.corpus_scan_paths(spark, f"{workdir}/p0", f"{workdir}/p1"), "file_path", "line_no")
     assert got == [("/c/p0/a.txt", 1), ("/c/p0/a.txt", 2), ("/c/p0/b.txt", 1), ("/c/p1/c.txt", 1)]
+
+
+def test_tasks_that_tell_lines_apart_grow_with_the_scan(spark):
+    files = {f"/c/{i}.txt": ["a line"] * 40 for i in range(60)} | {"/c/long.txt": ["a line"] * 5000}
+    lines = corpus_lines(spark, files)
+    for scans in (1, 3):
+        dealt = src.readable_lines(lines.coalesce(scans))
+        placed = rows(dealt.select("file_path", F.spark_partition_id().alias("task")).distinct())
+        assert src.TASKS_PER_SCAN * scans / 2 < len({task for _, task in placed}) <= src.TASKS_PER_SCAN * scans
+        tasks = Counter(path for path, _ in placed)
+        assert tasks.pop("/c/long.txt") > 1 and set(tasks.values()) == {1}

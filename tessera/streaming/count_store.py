@@ -31,10 +31,11 @@ COUNTS_SCHEMA = "doc_id string, term string, n long, batch long"
 
 
 def latest_counts(rows: DataFrame) -> DataFrame:
-    """(doc_id, term, n, batch): each pair's row of the latest batch."""
-    return (rows.groupBy("doc_id", "term")
-            .agg(F.max(F.struct("batch", "n")).alias("last"))
-            .select("doc_id", "term", "last.n", "last.batch"))
+    """(doc_id, term, n, batch): each pair's row of the latest batch.
+
+    Both results are plain numbers, so Spark hashes the pairs instead of sorting them.
+    """
+    return rows.groupBy("doc_id", "term").agg(F.max_by("n", "batch").alias("n"), F.max("batch").alias("batch"))
 
 
 class OpenCounts:

@@ -3,7 +3,7 @@ from __future__ import annotations
 import os
 
 from support import rows
-from tessera.streaming.count_store import CountStore
+from tessera.streaming.count_store import COUNTS_SCHEMA, CountStore, latest_counts
 
 
 def add(store, batch, *counts):
@@ -51,3 +51,10 @@ def test_a_replayed_batch_counts_once_and_others_files_stay(spark, workdir):
     store.merge_all()
     assert rows(store.open().counts()) == [("a", "x", 2)]
     assert data_folders(store) == 2  # the first run's folder isn't this run's to remove
+
+
+def test_latest_counts_are_found_without_sorting(spark):
+    stored = spark.createDataFrame([("a", "x", 1, 0), ("a", "x", 3, 2), ("a", "x", 2, 1), ("a", None, 1, 0)], COUNTS_SCHEMA)
+    latest = latest_counts(stored)
+    assert rows(latest.where("term = 'x'")) == [("a", "x", 3, 2)] and latest.count() == 2
+    assert "Sort" not in latest._jdf.queryExecution().executedPlan().toString()

@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,8 @@ from tessera.operators.networks import NETWORKS, Net, Params
 from tessera.session import scratch_path
 from tessera.sources.weights import assemble, parameter_counts
 
+PICTURES_AT_ONCE = 8  # results that a task holds before it hands them on
+
 _WORKER_PARAMS: dict[tuple, Params] = {}
 
 FEATURES_SCHEMA = "image_id long, height int, width int, channels int, features array<float>"
@@ -129,24 +131,28 @@ def run_network(images: DataFrame, network: str, include_top: bool, classes: int
         raise ValueError(f"pooling must be None, 'avg' or 'max', got {pooling!r}")
     source = _weight_source(weights, network, broadcast_limit)
     forward = NETWORKS[network]
+    schema = SCORES_SCHEMA if include_top else FEATURES_SCHEMA
+    names = [field.split()[0] for field in schema.split(", ")]
+    kinds = ([pa.int64(), pa.list_(pa.float64())] if include_top
+             else [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.float32())])
 
     def run(batches):
         net = Net(_params(network, seed, source))
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                x = np.asarray(row.data, np.float32).reshape(row.height, row.width, row.channels)
-                y = forward(net, x, include_top, classes)
-                if include_top:
-                    out.append((row.image_id, y.astype(np.float64)))
-                elif pooling is None:
-                    out.append((row.image_id, y.shape[0], y.shape[1], y.shape[2], y.reshape(-1)))
-                else:
-                    v = y.mean(axis=(0, 1)) if pooling == "avg" else y.max(axis=(0, 1))
-                    out.append((row.image_id, 1, 1, y.shape[2], v.astype(np.float32)))
-            cols = (["image_id", "probability"] if include_top
-                    else ["image_id", "height", "width", "channels", "features"])
-            yield pd.DataFrame(out, columns=cols)
-
-    schema = SCORES_SCHEMA if include_top else FEATURES_SCHEMA
-    return _spread(_tensor_columns(images)).mapInPandas(run, schema)
+        for batch in batches:
+            for start in range(0, batch.num_rows, PICTURES_AT_ONCE):
+                out = []
+                for image_id, height, width, channels, data in zip(*batch.slice(start, PICTURES_AT_ONCE).columns, strict=True):
+                    x = data.values.to_numpy(zero_copy_only=False).astype(np.float32, copy=False)
+                    y = forward(net, x.reshape(height.as_py(), width.as_py(), channels.as_py()), include_top, classes)
+                    if include_top:
+                        out.append((image_id, y.astype(np.float64)))
+                    elif pooling is None:
+                        out.append((image_id, *y.shape, y.reshape(-1)))
+                    else:
+                        v = y.mean(axis=(0, 1)) if pooling == "avg" else y.max(axis=(0, 1))
+                        out.append((image_id, 1, 1, y.shape[2], v.astype(np.float32)))
+                yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*out, strict=True), kinds, strict=True)],
+                                                 names=names)
+            del batch  # before the next one is read
+
+    return _spread(_tensor_columns(images)).mapInArrow(run, schema)

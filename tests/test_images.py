@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -236,3 +238,32 @@ def test_prepare_reports_rejects(spark):
     kept, rejected = io.prepare(images(spark, pics), "vgg16", include_top=False)
     assert [r["image_id"] for r in kept.collect()] == [1]
     assert rows(rejected) == [(2, "size")]
+
+
+def peak_bytes(call):
+    tracemalloc.start()
+    try:
+        call()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_weights_and_convolutions_hold_no_second_copy():
+    assert peak_bytes(lambda: Params().get("fc", "kernel", (2000, 2000), 2000)) < 1.2 * 4 * 2000 * 2000
+    x = np.ones((224, 224, 32), np.float32)
+    assert peak_bytes(lambda: Net(Params()).conv(x, "conv", 32, 3, 3)) < 0.8 * 9 * x.nbytes
+
+
+def test_results_leave_a_task_a_few_pictures_at_a_time(spark, monkeypatch):
+    pictures = spark.createDataFrame([(i, (30, 30, 3, [float(i)] * 2700)) for i in range(20)], f"image_id long, tensor {TENSOR}").coalesce(1)
+    sizes = []
+
+    def kept(self, run, schema):
+        batches = self.toArrow().to_batches()
+        sizes.extend(out.num_rows for out in run(iter(batches)))
+        return self
+
+    monkeypatch.setattr(type(pictures), "mapInArrow", kept)
+    inference.run_network(pictures, "alexnet", include_top=False)
+    assert sum(sizes) == 20 and max(sizes) <= inference.PICTURES_AT_ONCE

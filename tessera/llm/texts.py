@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -91,3 +92,17 @@ def token_parts(text: str, size: int = 250_000) -> list[str]:
         parts.append(text[begin:found.start()])
         begin = found.start()
     return [*parts, text[begin:]]
+
+
+def distinct_words(texts: list[str], split: bool = True) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Texts cut at the single spaces between their words, which are left out.
+
+    Returns (starts, codes, words): text ``i`` is
+    ``" ".join(words[c] for c in codes[starts[i]:starts[i + 1]])``, each of ``words`` being
+    listed once.  Wider white space stays inside a word.  An empty text has no word.
+    Without ``split`` a text is one word.
+    """
+    parts = [(_BREAK.split(text) if split else [text]) if text else [] for text in texts]
+    starts = np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])
+    places = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(parts)))}
+    return starts, np.fromiter(map(places.__getitem__, chain.from_iterable(parts)), np.int64, starts[-1]), list(places)

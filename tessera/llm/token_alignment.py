@@ -5,6 +5,10 @@ farthest right.  Doubling these pointers, for all tokens of a batch at once, lea
 each token to the last one of its group: the smallest stretch of text that both
 sides cut at its two ends.
 
+Neither vocabulary has tokens that run on across a single space between words, so a
+word's tokens, groups and links are the same wherever it stands.  A batch encodes and
+aligns each distinct word once, and its texts are put together from their words.
+
 Which ids are linked in how many documents is counted over the whole corpus.
 Blocks of documents list their distinct links once, so that links, and not their
 occurrences, are counted and looked up.
@@ -13,8 +17,10 @@ occurrences, are counted and looked up.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +33,13 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tessera.llm.byte_pairs import _byte_characters
-from tessera.llm.byte_tokens import ByteTable, encode_parts, tokenizer_from
-from tessera.llm.texts import bounded, ragged_take, store, token_parts
+from tessera.llm.byte_tokens import ByteTable, tokenizer_from
+from tessera.llm.texts import bounded, distinct_words, ragged_take, store
 
 BLOCK_BYTES = 2_000_000
+WORDS_AT_ONCE = 256
 _SPACE_MARK = "▁"
+_INNER_SPACE = re.compile(r"\S ")
 _ADDED = ("block", "n_a", "n_b", "n_groups", "n_links", "groups", "codes", "times", "links", "link_docs")
 
 
@@ -58,16 +66,22 @@ def _piece_processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
-def encode_pieces(pieces: sentencepiece.SentencePieceProcessor, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of every text, as (starts, ids).  Each text begins with a space, which the library adds itself."""
+def encode_words(encode: Callable[[list[str]], Iterable[list[int]]], words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of every word, as (starts, ids).  ``encode`` gets some words at a time."""
     counts, ids = [], []
-    for text in texts:
-        found = [np.array(pieces.encode(part[1:]), np.uint32) for part in token_parts(text)]
-        counts.append(sum(map(len, found)))
-        ids += found
+    for begin in range(0, len(words), WORDS_AT_ONCE):
+        found = list(encode(words[begin:begin + WORDS_AT_ONCE]))
+        counts += map(len, found)
+        ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]), np.concatenate([np.zeros(0, np.uint32), *ids])
 
 
+def keeps_words_apart(table: ByteTable) -> bool:
+    """Whether no token of a vocabulary holds a space after a character that isn't white space."""
+    tokens, cuts = table.bytes.tobytes(), table.starts.tolist()
+    return not any(_INNER_SPACE.search(tokens[a:b].decode(errors="replace")) for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+
+
 def group_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The last B token of the group of every A token and every B token.
 
@@ -135,6 +149,33 @@ def align_batch(starts_a: np.ndarray, ids_a: np.ndarray, starts_b: np.ndarray, i
             "text": np.repeat(np.arange(len(starts_a) - 1), np.diff(links))}
 
 
+def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of ``values[starts[i]:starts[i + 1]]`` for every ``i``."""
+    return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[starts])
+
+
+def text_links(found: dict[str, np.ndarray | bytes], starts: np.ndarray,
+               codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct links of texts that are made of aligned words, as (links, starts, codes, times).
+
+    ``found`` is the alignment of the distinct words, and text ``i`` holds the words
+    ``codes[starts[i]:starts[i + 1]]``.  It has each link ``links[c]`` of its codes ``c``
+    once, with its number of occurrences.
+    """
+    links, code = np.unique(found["pair"], return_inverse=True)
+    size, n_words, n_texts = max(1, len(links)), len(found["links"]) - 1, len(starts) - 1
+    named, times = np.unique(found["text"] * size + code, return_counts=True)
+    of_word, code = np.divmod(named, size)
+    word_starts = np.searchsorted(of_word, np.arange(n_words + 1))
+    held, often = np.unique(np.repeat(np.arange(n_texts), np.diff(starts)) * max(1, n_words) + codes, return_counts=True)
+    text, word = np.divmod(held, max(1, n_words))
+    listed, offsets = ragged_take(word_starts, code, word)
+    repeats = ragged_take(word_starts, times, word)[0] * np.repeat(often, np.diff(offsets))
+    named, place = np.unique(np.repeat(text, np.diff(offsets)) * size + listed, return_inverse=True)
+    of_text, code = np.divmod(named, size)
+    return links, np.searchsorted(of_text, np.arange(n_texts + 1)), code, np.bincount(place, repeats, len(named))
+
+
 def _lists(starts: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(values))
 
@@ -162,31 +203,39 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, pieces_path: str, text_co
         model = file.read()
     tables = byte_level_table(Tokenizer.from_str(stored)), piece_table(_piece_processor(model))
     shared = spark.sparkContext.broadcast((stored, model, tables))
+    by_word = all(map(keeps_words_apart, tables))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stored, model, tables = shared.value
         tokenizer, pieces = tokenizer_from(stored), _piece_processor(model)
         block = TaskContext.get().partitionId() << 32
         for batch in bounded(batches, max_bytes=BLOCK_BYTES):
-            texts = [f" {text}" if text and _SPACE_MARK not in text else "" for text in pc.fill_null(batch.column(1), "").to_pylist()]
-            sides = encode_parts(tokenizer, texts), encode_pieces(pieces, texts)
-            spelled = [text.encode() for text in texts]
-            whole = np.logical_and(*(_same_bytes(*side, table, spelled) for side, table in zip(sides, tables, strict=True)))
-            sides = [(np.concatenate([[0], np.cumsum(np.where(whole, np.diff(starts), 0))]), ids[np.repeat(whole, np.diff(starts))])
-                     for starts, ids in sides]
+            texts = ["" if _SPACE_MARK in text else text for text in pc.fill_null(batch.column(1), "").to_pylist()]
+            starts, codes, words = distinct_words(texts, by_word)
+            # Each word follows a space, which the pieces' library adds itself.
+            spaced = [f" {word}" for word in words]
+            sides = (encode_words(lambda some: [x.ids for x in tokenizer.encode_batch_fast(some, add_special_tokens=False)], spaced),
+                     encode_words(lambda some: pieces.encode(some, num_threads=1), words))
+            spelled = [word.encode() for word in spaced]
+            same = np.logical_and(*(_same_bytes(*side, table, spelled) for side, table in zip(sides, tables, strict=True)))
+            # A text counts if all its words do, and a word if such a text holds it.
+            whole = sums(~same[codes], starts) == 0
+            codes = codes[np.repeat(whole, np.diff(starts))]
+            starts = np.concatenate([[0], np.cumsum(np.where(whole, np.diff(starts), 0))])
+            used = np.bincount(codes, minlength=len(words)) > 0
+            sides = [(np.concatenate([[0], np.cumsum(np.where(used, np.diff(begins), 0))]), ids[np.repeat(used, np.diff(begins))])
+                     for begins, ids in sides]
             found = align_batch(*sides[0], *sides[1], *tables)
-            links, codes = np.unique(found["pair"], return_inverse=True)
-            # Each text names a link once, with its number of occurrences.
-            named, times = np.unique(found["text"] * max(1, len(links)) + codes, return_counts=True)
-            text, code = np.divmod(named, max(1, len(links)))
-            starts = np.searchsorted(text, np.arange(len(texts) + 1))
-            first = np.minimum(np.arange(len(texts) + 1), 1) * len(links)  # the block's first row lists its links
             cuts = found["cuts"].tolist()
-            counts = [np.diff(x) for x in (sides[0][0], sides[1][0], found["groups"], found["links"])]
+            written = [found["written"][a:max(a, b - 1)].decode() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            counts = [sums(np.diff(x)[codes], starts) for x in (sides[0][0], sides[1][0], found["groups"], found["links"])]
+            links, text_starts, code, times = text_links(found, starts, codes)
+            first = np.minimum(np.arange(len(texts) + 1), 1) * len(links)  # the block's first row lists its links
+            places, of = starts.tolist(), codes.tolist()
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.full(len(texts), block)), *map(pa.array, counts),
-                 pa.array([found["written"][a:max(a, b - 1)].decode() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.string()),
-                 _lists(starts, code.astype(np.int32)), _lists(starts, times.astype(np.int32)),
+                 pa.array([";".join(map(written.__getitem__, of[a:b])) for a, b in zip(places[:-1], places[1:], strict=True)], pa.string()),
+                 _lists(text_starts, code.astype(np.int32)), _lists(text_starts, times.astype(np.int32)),
                  _lists(first, links), _lists(first, np.bincount(code, minlength=len(links)))],
                 names=["doc", *_ADDED])
             block += 1

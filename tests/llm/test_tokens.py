@@ -17,6 +17,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tessera.llm import byte_tokens, token_alignment
+from tessera.llm.texts import distinct_words
 
 PIECES = [*"ab c  \n\t's1é日.!", "the", "ing", "<|endoftext|>", "<s>", "aaaa", "    ", " 　", "\x00", "😀", "'ll", " word", " word", " words"]
 SCHEMA = "doc_id long, text string, n_tokens string, doc int, groups string"
@@ -122,3 +123,18 @@ def test_split_tokens_of_a_batch_have_offsets():
     table = byte_tokens.ByteTable({0: b"a", 1: "é".encode()[:1], 2: "é".encode()[1:] + b"b"})
     assert byte_tokens.character_starts(np.array([0, 3, 4]), np.array([0, 1, 2, 0]), table).tolist() == [0, 1, 1, 0]
     assert pa.array([1]).type == pa.int64() and os.environ["TOKENIZER_DIR"]
+
+
+def test_texts_are_cut_into_words_listed_once():
+    texts = ["a b a b", "", "a  b\n c a", " ", "\u00a0 a b "]
+    starts, codes, words = distinct_words(texts)
+    assert words == ["a", "b", "a  b\n c", " ", "\u00a0 a", "b "]
+    assert [" ".join(words[c] for c in codes[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)] == texts
+    assert distinct_words(texts, split=False)[2] == ["a b a b", "a  b\n c a", " ", "\u00a0 a b "]
+
+
+def test_words_are_kept_apart_only_by_fitting_vocabularies():
+    apart = {0: b" a", 1: b"  ", 2: "   ".encode(), 3: b"b"}
+    assert token_alignment.keeps_words_apart(byte_tokens.ByteTable(apart))
+    assert not token_alignment.keeps_words_apart(byte_tokens.ByteTable(apart | {4: b"a b"}))
+    assert not token_alignment.keeps_words_apart(byte_tokens.ByteTable(apart | {4: "é".encode()[1:] + b" "}))

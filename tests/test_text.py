@@ -218,3 +218,22 @@ def test_tasks_that_tell_lines_apart_grow_with_the_scan(spark):
         assert src.TASKS_PER_SCAN * scans / 2 < len({task for _, task in placed}) <= src.TASKS_PER_SCAN * scans
         tasks = Counter(path for path, _ in placed)
         assert tasks.pop("/c/long.txt") > 1 and set(tasks.values()) == {1}
+
+
+def test_tasks_that_sum_and_join_counts_grow_with_the_scan(spark):
+    files = {f"/c/{i}.txt": [f"a b{i % 7} c{j % 50} a" for j in range(60)] for i in range(40)}
+    lines = corpus_lines(spark, files | {"/d/0.md": ["a more"] * 3}).coalesce(2)
+    names = ("spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")
+    before, results = {name: spark.conf.get(name) for name in names}, []
+    try:
+        spark.conf.set(names[1], -1)
+        for partitions, least in ((100, 1), (3, 4 * src.TASKS_PER_SCAN // 3)):
+            spark.conf.set(names[0], partitions)
+            counts = ops.term_counts(src.readable_lines(lines))
+            freqs = ops.term_frequencies(counts)
+            assert counts.select(F.spark_partition_id()).distinct().count() >= least
+            results.append((rows(counts), rows(freqs)))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert results[0] == results[1] and ("0", "a", 123) in results[0][0]

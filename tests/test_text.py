@@ -231,7 +231,8 @@ def test_tasks_that_sum_and_join_counts_grow_with_the_scan(spark):
             spark.conf.set(names[0], partitions)
             counts = ops.term_counts(src.readable_lines(lines))
             freqs = ops.term_frequencies(counts)
-            assert counts.select(F.spark_partition_id()).distinct().count() >= least
+            for df in (counts, freqs):
+                assert df.select(F.spark_partition_id()).distinct().count() >= least
             results.append((rows(counts), rows(freqs)))
     finally:
         for name, value in before.items():

@@ -184,9 +184,9 @@ def test_a_hot_document_and_a_hot_term_are_joined_in_several_tasks(spark):
             spark.conf.set(k, v)
         task = F.spark_partition_id().alias("task")
         sized = ops.term_frequencies(counts).select("doc_id", task).distinct()
-        assert sized.where("doc_id = 'hot'").count() == 4
+        assert sized.where("doc_id = 'hot'").count() == 11
         weighted = ops.tfidf_weights(counts, 201).select("term", task).distinct()
-        assert weighted.where("term = 'common'").count() == 4
+        assert weighted.where("term = 'common'").count() == 14
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)

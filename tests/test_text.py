@@ -220,6 +220,12 @@ def test_tasks_that_tell_lines_apart_grow_with_the_scan(spark):
         assert tasks.pop("/c/long.txt") > 1 and set(tasks.values()) == {1}
 
 
+def test_no_task_gets_a_large_share_of_a_long_scan_partition(spark):
+    lines = spark.range(0, 20 * src.LINES_PER_TASK, 1, 1).selectExpr(
+        "concat('/c/', id div 1000, '.txt') AS file_path", "id AS line_no", "'x' AS text")
+    assert src.readable_lines(lines).rdd.getNumPartitions() == 20
+
+
 def test_tasks_that_sum_and_join_counts_grow_with_the_scan(spark):
     files = {f"/c/{i}.txt": [f"a b{i % 7} c{j % 50} a" for j in range(60)] for i in range(40)}
     lines = corpus_lines(spark, files | {"/d/0.md": ["a more"] * 3}).coalesce(2)

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import gzip
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -220,6 +222,21 @@ def test_tasks_that_tell_lines_apart_grow_with_the_scan(spark):
         assert tasks.pop("/c/long.txt") > 1 and set(tasks.values()) == {1}
 
 
+def test_small_text_files_are_read_whole_and_split_like_large_ones(spark, workdir, monkeypatch):
+    made_up = {"a.txt": b"x\r\ny\rz\n", "b.txt": b"\n\n", "c.txt": b"last\n\nend", "d.txt": b"a\r\r\nb\n\r",
+               "mark.txt": b"\xef\xbb\xbfq\n\xef\xbb\xbfr", "only mark.txt": b"\xef\xbb\xbf", "z.txt.gz": gzip.compress(b"zip\n")}
+    folder = Path(workdir) / "texts"
+    folder.mkdir()
+    for name, content in made_up.items():
+        (folder / name).write_bytes(content)
+    whole = src.read_text_files(spark, [str(folder)])
+    assert "binaryFile" in whole._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(src, "WHOLE_FILE_BYTES", 0)
+    by_line = src.read_text_files(spark, [str(folder)])
+    assert rows(whole) == rows(by_line) and whole.count() == 15
+    assert (str(folder / "mark.txt"), "q") in rows(whole)
+
+
 def test_no_task_gets_a_large_share_of_a_long_scan_partition(spark):
     lines = spark.range(0, 20 * src.LINES_PER_TASK, 1, 1).selectExpr(
         "concat('/c/', id div 1000, '.txt') AS file_path", "id AS line_no", "'x' AS text")

@@ -110,7 +110,8 @@ def current_tfidf(spark: SparkSession, sink: str | CountStore) -> DataFrame:
     """(doc_id, term, tfidf) from the current counts, counting every known document."""
     counts = current_counts(spark, sink)
     n_docs = counts.select(F.count_distinct("doc_id")).scalar()
-    terms = counts.where(F.col("term").isNotNull())
+    # Both keys are filtered, as the joins do, so that all branches share one shuffle of the counts.
+    terms = counts.where(F.col("doc_id").isNotNull() & F.col("term").isNotNull())
     return tfidf_weights(terms, n_docs, "distinct")
 
 
